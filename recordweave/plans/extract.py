@@ -180,3 +180,70 @@ def extract_change_feed(spark: SparkSession, location: str,
     t = SourceTables(spark, location)
     before = t.as_of(previous_delivery)
     return change_feed(student_extract_of(before), student_extract_of(t))
+
+
+# ---------------------------------------------------------------------------
+# SQL (DuckDB dialect) stating what the extract and its reports return.
+# ---------------------------------------------------------------------------
+
+def _extract_sql() -> str:
+    from recordweave.plans import person as p
+    parts_sql = {
+        "i": p.STUDENT_IDENTITY_SQL, "d": p.DEMOGRAPHICS_SQL, "cz": p.CITIZENSHIP_STATUS_SQL,
+        "v": p.VETERAN_STATUS_SQL, "h": p.HIGH_SCHOOL_TYPE_SQL, "e": p.ETHNICITY_CODE_SQL,
+        "r": p.RACE_FLAGS_SQL, "pa": p.PERMANENT_ADDRESS_SQL, "sr": p.STATE_RESIDENCY_SQL,
+        "ma": p.MAILING_ADDRESS_SQL, "lp": p.LOCAL_PHONE_SQL, "pp": p.PERMANENT_PHONE_SQL,
+        "ce": p.CAMPUS_EMAIL_SQL, "pe": p.PREFERRED_EMAIL_SQL,
+    }
+    ctes = ",\n".join(f"{k} AS ({v})" for k, v in parts_sql.items())
+    select = []
+    for name, typ in LAYOUT:
+        if name == "FileSpecVers":
+            select.append("CAST(1 AS INTEGER) AS FileSpecVers")
+        elif name == "InstituteID":
+            select.append("CAST(111111 AS INTEGER) AS InstituteID")
+        elif name in BLANK_FIELDS:
+            select.append(f"CAST(NULL AS VARCHAR) AS {name}")
+        elif name in MINUS_ONE_FIELDS:
+            select.append(f"CAST(-1 AS INTEGER) AS {name}")
+        else:
+            select.append(name)
+    joins = " ".join(f"JOIN {k} USING (StudentID)" for k in list(parts_sql)[1:])
+    return f"WITH {ctes}\nSELECT {', '.join(select)}\nFROM i {joins}"
+
+
+STUDENT_EXTRACT_SQL = _extract_sql()
+
+
+def _audit_sql() -> str:
+    arms = []
+    for f in DATA_FIELDS:
+        numeric = FIELD_TYPES[f] in ("int", "bigint")
+        m1 = f"count(*) FILTER (WHERE {f} = -1)" if numeric else "CAST(0 AS BIGINT)"
+        m99 = f"count(*) FILTER (WHERE {f} = -99)" if numeric else "CAST(0 AS BIGINT)"
+        arms.append(f"SELECT '{f}' AS field, count(*) AS members, count(*) FILTER (WHERE {f} IS NULL) AS nulls, "
+                    f"{m1} AS minus_one, {m99} AS minus_99 FROM x")
+    return f"WITH x AS ({STUDENT_EXTRACT_SQL})\n" + "\nUNION ALL ".join(arms)
+
+
+def _audit_people_sql() -> str:
+    arms = []
+    for f in DATA_FIELDS:
+        if FIELD_TYPES[f] in ("int", "bigint"):
+            problem = f"CASE WHEN {f} IS NULL THEN 'null' WHEN {f} = -1 THEN '-1' WHEN {f} = -99 THEN '-99' END"
+            cond = f"{f} IS NULL OR {f} IN (-1, -99)"
+        else:
+            problem, cond = "'null'", f"{f} IS NULL"
+        arms.append(f"SELECT '{f}' AS field, StudentID, {problem} AS problem FROM x WHERE {cond}")
+    return f"WITH x AS ({STUDENT_EXTRACT_SQL})\n" + "\nUNION ALL ".join(arms)
+
+
+def _code_distribution_sql() -> str:
+    arms = [f"SELECT '{f}' AS field, CAST({f} AS INTEGER) AS value, count(*) AS members FROM x GROUP BY {f}"
+            for f in CODED_FIELDS]
+    return f"WITH x AS ({STUDENT_EXTRACT_SQL})\n" + "\nUNION ALL ".join(arms)
+
+
+EXTRACT_AUDIT_SQL = _audit_sql()
+EXTRACT_AUDIT_PEOPLE_SQL = _audit_people_sql()
+EXTRACT_CODE_DISTRIBUTION_SQL = _code_distribution_sql()

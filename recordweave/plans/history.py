@@ -117,3 +117,72 @@ def term_residency_mix(spark: SparkSession, location: str) -> DataFrame:
         F.count_if(F.col("cls") == -1).alias("missing"),
         F.count_if(F.col("cls") == -99).alias("unexpected"),
         F.count(F.lit(1)).alias("records")))
+
+
+# ---------------------------------------------------------------------------
+# SQL (DuckDB dialect) stating what each job above returns.
+# ---------------------------------------------------------------------------
+
+LATEST_VISA_SQL = """SELECT pidm, seq_no, vtyp_code, visa_start_date, visa_expire_date
+FROM (SELECT *, row_number() OVER (PARTITION BY pidm ORDER BY seq_no DESC) AS rn FROM visa_history)
+WHERE rn = 1"""
+
+LATEST_TERM_RECORD_SQL = """SELECT pidm, term_code_eff, levl_code, styp_code, resd_code, vetc_code, n_records
+FROM (SELECT *, row_number() OVER (PARTITION BY pidm ORDER BY term_code_eff DESC) AS rn,
+             count(*) OVER (PARTITION BY pidm) AS n_records FROM student_terms)
+WHERE rn = 1"""
+
+LATEST_SCHOOL_RECORD_WITH_COUNT_SQL = """SELECT s.pidm, s.sbgi_code, s.admr_code, s.graduation_date, s.activity_date,
+  (SELECT min(c.description) FROM code_book c WHERE c.code_type = 'SBGI' AND c.code = s.sbgi_code) AS description,
+  s.n_records
+FROM (SELECT *, row_number() OVER (PARTITION BY pidm ORDER BY activity_date DESC NULLS FIRST,
+        sbgi_code ASC NULLS LAST, admr_code ASC NULLS LAST, graduation_date ASC NULLS LAST) AS rn,
+        count(*) OVER (PARTITION BY pidm) AS n_records
+      FROM school_history) s
+WHERE s.rn = 1"""
+
+SCHOOL_HISTORY_DESCRIBED_SQL = """SELECT s.pidm, s.sbgi_code, s.admr_code, s.graduation_date, s.activity_date,
+  (SELECT min(c.description) FROM code_book c WHERE c.code_type = 'SBGI' AND c.code = s.sbgi_code) AS description
+FROM school_history s"""
+
+RANKED_ADDRESS_HISTORY_SQL = """SELECT pidm, atyp_code, seqno,
+  CAST(row_number() OVER (PARTITION BY pidm, atyp_code ORDER BY seqno DESC) AS INTEGER) AS rn,
+  row_number() OVER (PARTITION BY pidm, atyp_code ORDER BY seqno DESC) = 1 AS is_current,
+  CAST(count(*) OVER (PARTITION BY pidm, atyp_code) AS INTEGER) AS versions
+FROM addresses"""
+
+RACE_PIVOT_SQL = """WITH d AS (SELECT code, min(description) AS description FROM code_book WHERE code_type = 'RACE'
+                GROUP BY code),
+r AS (SELECT DISTINCT pidm, race_cde FROM race_reports)
+SELECT r.pidm,
+  max(CASE WHEN r.race_cde = '0' THEN d.description END) AS race_0,
+  max(CASE WHEN r.race_cde = '1' THEN d.description END) AS race_1,
+  max(CASE WHEN r.race_cde = '2' THEN d.description END) AS race_2,
+  max(CASE WHEN r.race_cde = '3' THEN d.description END) AS race_3,
+  max(CASE WHEN r.race_cde = '4' THEN d.description END) AS race_4,
+  max(CASE WHEN r.race_cde = '5' THEN d.description END) AS race_5,
+  max(CASE WHEN r.race_cde = '6' THEN d.description END) AS race_6,
+  CAST(count(DISTINCT r.race_cde) AS INTEGER) AS n_codes
+FROM r LEFT JOIN d ON d.code = r.race_cde GROUP BY r.pidm"""
+
+TERM_SPAN_PER_PERSON_SQL = """SELECT pidm, min(term_code_eff) AS first_term,
+  max(term_code_eff) FILTER (WHERE term_code_eff <> '999999') AS last_term,
+  bool_or(term_code_eff = '999999') AS open_ended, count(*) AS n_records
+FROM student_terms GROUP BY pidm"""
+
+RESIDENCY_CLASS_SQL = """CAST(CASE WHEN resd_code IN ('1', 'B') THEN 1 WHEN resd_code IN ('6', 'M', '2') THEN 0
+  WHEN resd_code IS NULL THEN -1 ELSE -99 END AS INTEGER)"""
+
+RESIDENCY_CHANGES_SQL = f"""WITH c AS (SELECT pidm, term_code_eff, {RESIDENCY_CLASS_SQL} AS cls FROM student_terms),
+s AS (SELECT pidm, term_code_eff, cls,
+        lag(term_code_eff) OVER (PARTITION BY pidm ORDER BY term_code_eff) AS prev_term_code_eff,
+        lag(cls) OVER (PARTITION BY pidm ORDER BY term_code_eff) AS prev_class
+      FROM c)
+SELECT pidm, term_code_eff, prev_term_code_eff, prev_class, cls AS new_class
+FROM s WHERE prev_term_code_eff IS NOT NULL AND cls <> prev_class"""
+
+TERM_RESIDENCY_MIX_SQL = f"""WITH c AS (SELECT term_code_eff, {RESIDENCY_CLASS_SQL} AS cls FROM student_terms)
+SELECT term_code_eff, count(*) FILTER (WHERE cls = 1) AS in_state, count(*) FILTER (WHERE cls = 0) AS out_of_state,
+  count(*) FILTER (WHERE cls = -1) AS missing, count(*) FILTER (WHERE cls = -99) AS unexpected,
+  count(*) AS records
+FROM c GROUP BY term_code_eff"""

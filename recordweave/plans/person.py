@@ -254,3 +254,224 @@ def cohort_coverage(spark: SparkSession, location: str) -> DataFrame:
                       F.coalesce("has_current_name", F.lit(False)).alias("has_current_name"),
                       F.coalesce("has_bio", F.lit(False)).alias("has_bio"),
                       F.col("study_id").isNotNull().alias("has_study_id"))
+
+
+# ---------------------------------------------------------------------------
+# SQL (DuckDB dialect) stating what each job above returns, over views named
+# after the source tables.  Tests compare the jobs with these statements.
+# ---------------------------------------------------------------------------
+
+COHORT_MEMBERS_SQL = """SELECT c.pidm, c.study_id FROM study_cohort c
+WHERE c.pidm IN (SELECT pidm FROM person_names WHERE change_ind IS NULL)"""
+
+DESCRIBED_RACES_SQL = """SELECT DISTINCT r.pidm, r.race_cde FROM race_reports r
+WHERE EXISTS (SELECT 1 FROM code_book c WHERE c.code_type = 'RACE' AND c.code = r.race_cde
+              AND c.description IS NOT NULL)"""
+
+LATEST_SCHOOL_RECORD_SQL = """SELECT s.pidm, s.sbgi_code, s.admr_code, s.graduation_date, s.activity_date,
+  (SELECT min(c.description) FROM code_book c WHERE c.code_type = 'SBGI' AND c.code = s.sbgi_code) AS description
+FROM (SELECT *, row_number() OVER (PARTITION BY pidm ORDER BY activity_date DESC NULLS FIRST,
+        sbgi_code ASC NULLS LAST, admr_code ASC NULLS LAST, graduation_date ASC NULLS LAST) AS rn
+      FROM school_history) s
+WHERE s.rn = 1"""
+
+HIGH_SCHOOL_TYPE_CASE_SQL = """CAST(CASE
+  WHEN s.admr_code IN ('GRAD', '6SEM') AND s.sbgi_code <> 'H77777' THEN 1
+  WHEN s.admr_code = 'GED' THEN 2
+  WHEN s.sbgi_code = 'H77777' THEN 4
+  WHEN s.description = 'Unknown' OR s.description IS NULL THEN -1
+  ELSE 1 END AS INTEGER)"""
+
+# A pidm should have one current name row; when it has several, the most recently touched wins.
+CURRENT_NAME_SQL = """SELECT pidm, first_name, mi, last_name FROM (
+  SELECT *, row_number() OVER (PARTITION BY pidm ORDER BY activity_date DESC NULLS LAST,
+    last_name ASC NULLS LAST, first_name ASC NULLS LAST, mi ASC NULLS LAST, id ASC NULLS LAST,
+    entity_ind ASC NULLS LAST) AS rn
+  FROM person_names WHERE change_ind IS NULL) WHERE rn = 1"""
+
+STUDENT_IDENTITY_SQL = f"""WITH members AS ({COHORT_MEMBERS_SQL}),
+n AS ({CURRENT_NAME_SQL}),
+b AS (SELECT DISTINCT pidm, name_suffix, ssn FROM person_bio)
+SELECT m.pidm AS StudentID, m.study_id AS StudyID, n.first_name AS Firstname, n.mi AS Middlename,
+       n.last_name AS Lastname, b.name_suffix AS Suffix_, b.ssn AS SSN
+FROM members m JOIN n ON n.pidm = m.pidm LEFT JOIN b ON b.pidm = m.pidm"""
+
+DEMOGRAPHICS_SQL = f"""WITH members AS ({COHORT_MEMBERS_SQL}),
+b AS (SELECT DISTINCT pidm, birth_date, sex, mrtl_code FROM person_bio)
+SELECT m.pidm AS StudentID, CAST(month(b.birth_date) AS INTEGER) AS DOB_month,
+       CAST(day(b.birth_date) AS INTEGER) AS DOB_day, CAST(year(b.birth_date) AS INTEGER) AS DOB_year,
+       CAST(CASE b.sex WHEN 'M' THEN 0 WHEN 'F' THEN 1 ELSE -1 END AS INTEGER) AS Sex,
+       CAST(CASE b.mrtl_code WHEN 'S' THEN 0 WHEN 'M' THEN 1 ELSE -1 END AS INTEGER) AS MaritialStatus
+FROM members m LEFT JOIN b ON b.pidm = m.pidm"""
+
+CITIZENSHIP_STATUS_SQL = f"""WITH members AS ({COHORT_MEMBERS_SQL}),
+b AS (SELECT DISTINCT pidm, citz_code FROM person_bio),
+v AS (SELECT * FROM (SELECT pidm, vtyp_code, visa_expire_date,
+        row_number() OVER (PARTITION BY pidm ORDER BY seq_no DESC) AS rn FROM visa_history) WHERE rn = 1)
+SELECT m.pidm AS StudentID, CAST(CASE
+    WHEN v.vtyp_code = 'PR' AND v.visa_expire_date > TIMESTAMP '2017-01-01 00:00:00' THEN 2
+    WHEN b.citz_code = 'Y' THEN 1 WHEN b.citz_code = 'N' THEN 3 WHEN b.citz_code = 'U' THEN -1
+  END AS INTEGER) AS CitizenStatus
+FROM members m LEFT JOIN b ON b.pidm = m.pidm LEFT JOIN v ON v.pidm = m.pidm"""
+
+VETERAN_EVIDENCE_SQL = """SELECT pidm, bool_or(k = 1) AS has_benefit_charge, bool_or(k = 2) AS has_vet_code,
+       bool_or(k = 3) AS has_vfor
+FROM (SELECT pidm, 1 AS k FROM account_charges WHERE detail_code = 'EX21' AND amount > 0
+      UNION ALL SELECT pidm, 2 FROM student_terms WHERE vetc_code IN ('0', '1', '2', '4', '6', '7', '9', 'P')
+      UNION ALL SELECT pidm, 3 FROM student_terms WHERE list_contains(atts_codes, 'VFOR'))
+GROUP BY pidm"""
+
+VETERAN_STATUS_SQL = f"""WITH members AS ({COHORT_MEMBERS_SQL}), ev AS ({VETERAN_EVIDENCE_SQL})
+SELECT m.pidm AS StudentID, CAST(CASE WHEN ev.pidm IS NULL THEN 0 ELSE 1 END AS INTEGER) AS VeteranStatus
+FROM members m LEFT JOIN ev ON ev.pidm = m.pidm"""
+
+HIGH_SCHOOL_TYPE_SQL = f"""WITH members AS ({COHORT_MEMBERS_SQL}), s AS ({LATEST_SCHOOL_RECORD_SQL})
+SELECT m.pidm AS StudentID, {HIGH_SCHOOL_TYPE_CASE_SQL} AS HighSchoolType,
+       CAST(year(s.graduation_date) AS INTEGER) AS GraduationYear
+FROM members m LEFT JOIN s ON s.pidm = m.pidm"""
+
+ETHNICITY_CODE_SQL = f"""WITH members AS ({COHORT_MEMBERS_SQL}),
+b AS (SELECT DISTINCT pidm, ethn_cde FROM person_bio)
+SELECT m.pidm AS StudentID,
+       CAST(CASE TRY_CAST(trim(b.ethn_cde) AS DECIMAL(38, 10)) WHEN 2 THEN 1 WHEN 1 THEN 0 END AS INTEGER)
+         AS Ethnicity
+FROM members m LEFT JOIN b ON b.pidm = m.pidm"""
+
+RACE_FLAGS_SQL = f"""WITH members AS ({COHORT_MEMBERS_SQL}),
+b AS (SELECT DISTINCT pidm FROM person_bio),
+rd AS ({DESCRIBED_RACES_SQL}),
+f AS (SELECT pidm, max(CASE WHEN race_cde = '5' THEN 1 END) AS white,
+             max(CASE WHEN race_cde = '3' THEN 1 END) AS black,
+             max(CASE WHEN race_cde = '2' THEN 1 END) AS asian,
+             max(CASE WHEN race_cde = '1' THEN 1 END) AS americanindian,
+             max(CASE WHEN race_cde = '4' THEN 1 END) AS nativehaw
+      FROM rd GROUP BY pidm)
+SELECT m.pidm AS StudentID,
+  CAST(CASE WHEN b.pidm IS NOT NULL THEN f.white END AS INTEGER) AS white,
+  CAST(CASE WHEN b.pidm IS NOT NULL THEN f.black END AS INTEGER) AS black,
+  CAST(CASE WHEN b.pidm IS NOT NULL THEN f.asian END AS INTEGER) AS asian,
+  CAST(CASE WHEN b.pidm IS NOT NULL THEN f.americanindian END AS INTEGER) AS americanindian,
+  CAST(CASE WHEN b.pidm IS NOT NULL THEN f.nativehaw END AS INTEGER) AS nativehaw
+FROM members m LEFT JOIN b ON b.pidm = m.pidm LEFT JOIN f ON f.pidm = m.pidm"""
+
+CATEGORY_LABEL_CASE_SQL = """CASE category_code WHEN 6 THEN 'International' WHEN 3 THEN 'Hispanic or Latino'
+  WHEN 9 THEN 'Two or More Races' WHEN 1 THEN 'White' WHEN 2 THEN 'Black or African-American '
+  WHEN 4 THEN 'Asian' WHEN 5 THEN 'American Indian or Alaskan Native'
+  WHEN 8 THEN 'Native Hawaiian or Other Pacific Islander Only' WHEN 7 THEN 'Unknown or Not Reported' END"""
+
+RACE_ETHNICITY_CATEGORY_SQL = f"""WITH members AS ({COHORT_MEMBERS_SQL}),
+b AS (SELECT DISTINCT pidm, ethn_cde, sex FROM person_bio),
+rd AS ({DESCRIBED_RACES_SQL}),
+d AS (SELECT pidm, bool_or(race_cde = '6') AS d6, bool_or(race_cde = '5') AS d5, bool_or(race_cde = '3') AS d3,
+             bool_or(race_cde = '2') AS d2, bool_or(race_cde = '1') AS d1, bool_or(race_cde = '4') AS d4
+      FROM rd GROUP BY pidm),
+n AS (SELECT pidm, count(DISTINCT race_cde) FILTER (WHERE race_cde IN ('1', '2', '3', '4', '5')) AS n15
+      FROM race_reports GROUP BY pidm),
+c AS (SELECT m.pidm AS StudentID,
+        CAST(CASE WHEN b.pidm IS NULL THEN NULL
+          WHEN d.d6 THEN 6 WHEN b.ethn_cde = '2' THEN 3 WHEN coalesce(n.n15, 0) >= 2 THEN 9
+          WHEN d.d5 THEN 1 WHEN d.d3 THEN 2 WHEN d.d2 THEN 4 WHEN d.d1 THEN 5 WHEN d.d4 THEN 8
+          ELSE 7 END AS INTEGER) AS category_code,
+        CASE WHEN b.pidm IS NOT NULL THEN CASE b.sex WHEN 'M' THEN 'Male' WHEN 'F' THEN 'Female' END END
+          AS gender_label
+      FROM members m LEFT JOIN b ON b.pidm = m.pidm LEFT JOIN d ON d.pidm = m.pidm
+           LEFT JOIN n ON n.pidm = m.pidm)
+SELECT StudentID, category_code, {CATEGORY_LABEL_CASE_SQL} AS category_label, gender_label FROM c"""
+
+RACE_ETHNICITY_HEADCOUNT_SQL = f"""WITH cat AS ({RACE_ETHNICITY_CATEGORY_SQL})
+SELECT category_code, gender_label, any_value(category_label) AS category_label, count(*) AS members
+FROM cat GROUP BY category_code, gender_label"""
+
+
+def _latest_address_sql(kind: str) -> str:
+    return f"""SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY pidm ORDER BY seqno DESC) AS rn
+  FROM addresses WHERE atyp_code = '{kind}') WHERE rn = 1"""
+
+
+LATEST_PERMANENT_ADDRESS_SQL = _latest_address_sql("PR")
+LATEST_MAILING_ADDRESS_SQL = _latest_address_sql("MA")
+JOINED_LINES_SQL = "NULLIF(concat(NULLIF(a.street_line2, ''), NULLIF(a.street_line3, '')), '')"
+
+PERMANENT_ADDRESS_SQL = f"""WITH members AS ({COHORT_MEMBERS_SQL}), a AS ({LATEST_PERMANENT_ADDRESS_SQL})
+SELECT m.pidm AS StudentID, a.street_line1 AS PermLine1, {JOINED_LINES_SQL} AS PermLine2,
+       a.city AS PermCity, a.stat_code AS PermState, a.zip AS SPRADDR_ZIP, a.natn_code AS SPRADDR_NATN_CODE
+FROM members m LEFT JOIN a ON a.pidm = m.pidm"""
+
+MAILING_ADDRESS_SQL = f"""WITH members AS ({COHORT_MEMBERS_SQL}), a AS ({LATEST_MAILING_ADDRESS_SQL})
+SELECT m.pidm AS StudentID, a.street_line1 AS MailLine1, {JOINED_LINES_SQL} AS MailLine2,
+       a.city AS MailCity, a.stat_code AS MailState, a.zip AS MailZip
+FROM members m LEFT JOIN a ON a.pidm = m.pidm"""
+
+LATEST_TERM_SQL = """SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY pidm ORDER BY term_code_eff DESC) AS rn
+  FROM student_terms) WHERE rn = 1"""
+
+RESIDENCY_CASE_SQL = """CAST(CASE WHEN resd_code IN ('1', 'B') THEN 1 WHEN resd_code IN ('6', 'M', '2') THEN 0
+  WHEN resd_code IS NULL THEN -1 ELSE -99 END AS INTEGER)"""
+
+STATE_RESIDENCY_SQL = f"""WITH members AS ({COHORT_MEMBERS_SQL}), s AS ({LATEST_TERM_SQL})
+SELECT m.pidm AS StudentID, {RESIDENCY_CASE_SQL} AS ResidentofState
+FROM members m LEFT JOIN s ON s.pidm = m.pidm"""
+
+
+def _listed_phone_sql(kind: str) -> str:
+    return f"""SELECT pidm, CASE WHEN phone_area IS NULL AND phone_number IS NULL THEN NULL
+    ELSE concat(phone_area, phone_number) END AS phone
+  FROM (SELECT *, row_number() OVER (PARTITION BY pidm ORDER BY seqno DESC) AS rn FROM phones
+        WHERE tele_code = '{kind}' AND (unlist_ind IS NULL OR unlist_ind = 'N')) WHERE rn = 1"""
+
+
+LOCAL_PHONE_SQL = f"""WITH members AS ({COHORT_MEMBERS_SQL}), p AS ({_listed_phone_sql('MA')})
+SELECT m.pidm AS StudentID, p.phone AS Phone1Number, CAST(1 AS INTEGER) AS Phone1Type
+FROM members m LEFT JOIN p ON p.pidm = m.pidm"""
+
+PERMANENT_PHONE_SQL = f"""WITH members AS ({COHORT_MEMBERS_SQL}), p AS ({_listed_phone_sql('PR')})
+SELECT m.pidm AS StudentID, p.phone AS Phone2Number, CAST(1 AS INTEGER) AS Phone2Type
+FROM members m LEFT JOIN p ON p.pidm = m.pidm"""
+
+
+def _latest_email_sql(condition: str) -> str:
+    return f"""SELECT pidm, low FROM (SELECT pidm, lower(email_address) AS low,
+    row_number() OVER (PARTITION BY pidm ORDER BY activity_date DESC, lower(email_address) ASC) AS rn
+  FROM emails WHERE {condition}) WHERE rn = 1"""
+
+
+CAMPUS_EMAIL_PICK_SQL = _latest_email_sql("status_ind = 'A' AND ends_with(lower(email_address), '@my.example.edu')")
+PREFERRED_EMAIL_PICK_SQL = _latest_email_sql("status_ind = 'A' AND preferred_ind = 'Y'")
+
+CAMPUS_EMAIL_SQL = f"""WITH members AS ({COHORT_MEMBERS_SQL}), e AS ({CAMPUS_EMAIL_PICK_SQL})
+SELECT m.pidm AS StudentID, e.low AS CAMPUSEMAILADDRESS FROM members m LEFT JOIN e ON e.pidm = m.pidm"""
+
+PREFERRED_EMAIL_SQL = f"""WITH members AS ({COHORT_MEMBERS_SQL}), e AS ({PREFERRED_EMAIL_PICK_SQL})
+SELECT m.pidm AS StudentID, e.low AS PreferredEmailAddress FROM members m LEFT JOIN e ON e.pidm = m.pidm"""
+
+CONTACT_COMPLETENESS_SQL = f"""WITH pa AS ({PERMANENT_ADDRESS_SQL}), ma AS ({MAILING_ADDRESS_SQL}),
+lp AS ({LOCAL_PHONE_SQL}), pp AS ({PERMANENT_PHONE_SQL}), ce AS ({CAMPUS_EMAIL_SQL}),
+pe AS ({PREFERRED_EMAIL_SQL}),
+f AS (SELECT pa.StudentID, pa.PermLine1 IS NOT NULL AS has_permanent_address,
+        ma.MailLine1 IS NOT NULL AS has_mailing_address, lp.Phone1Number IS NOT NULL AS has_local_phone,
+        pp.Phone2Number IS NOT NULL AS has_permanent_phone, ce.CAMPUSEMAILADDRESS IS NOT NULL AS has_campus_email,
+        pe.PreferredEmailAddress IS NOT NULL AS has_preferred_email
+      FROM pa JOIN ma USING (StudentID) JOIN lp USING (StudentID) JOIN pp USING (StudentID)
+           JOIN ce USING (StudentID) JOIN pe USING (StudentID))
+SELECT *, CAST((NOT has_permanent_address)::INT + (NOT has_mailing_address)::INT + (NOT has_local_phone)::INT
+  + (NOT has_permanent_phone)::INT + (NOT has_campus_email)::INT + (NOT has_preferred_email)::INT AS INTEGER)
+  AS n_missing
+FROM f"""
+
+PREVIOUS_LAST_NAME_SQL = f"""WITH members AS ({COHORT_MEMBERS_SQL}),
+cur AS ({CURRENT_NAME_SQL}),
+c AS (SELECT n.pidm, n.last_name, n.activity_date,
+        row_number() OVER (PARTITION BY n.pidm ORDER BY n.activity_date DESC, n.last_name ASC) AS rn
+      FROM person_names n JOIN cur ON cur.pidm = n.pidm JOIN members m ON m.pidm = n.pidm
+      WHERE n.change_ind = 'N' AND lower(trim(n.last_name)) <> lower(trim(cur.last_name)))
+SELECT pidm AS StudentID, last_name AS previous_last_name, activity_date AS changed_at FROM c WHERE rn = 1"""
+
+MISSING_GRADUATION_YEAR_SQL = f"""WITH members AS ({COHORT_MEMBERS_SQL}), s AS ({LATEST_SCHOOL_RECORD_SQL})
+SELECT m.pidm AS StudentID, s.sbgi_code, s.admr_code, {HIGH_SCHOOL_TYPE_CASE_SQL} AS HighSchoolType
+FROM members m JOIN s ON s.pidm = m.pidm WHERE s.graduation_date IS NULL"""
+
+COHORT_COVERAGE_SQL = """SELECT c.pidm, c.study_id, c.selection,
+  EXISTS (SELECT 1 FROM person_names n WHERE n.pidm = c.pidm AND n.change_ind IS NULL) AS has_current_name,
+  EXISTS (SELECT 1 FROM person_bio b WHERE b.pidm = c.pidm) AS has_bio,
+  c.study_id IS NOT NULL AS has_study_id
+FROM study_cohort c"""

@@ -202,3 +202,98 @@ def veteran_evidence_sources(spark: SparkSession, location: str) -> DataFrame:
     ev = parts.veteran_evidence(t)
     n = sum(F.col(c).cast("int") for c in ("has_benefit_charge", "has_vet_code", "has_vfor"))
     return ev.withColumn("n_sources", n.cast("int"))
+
+
+# ---------------------------------------------------------------------------
+# SQL (DuckDB dialect) stating what each job above returns.
+# ---------------------------------------------------------------------------
+
+UNEXPECTED_SOURCE_CODES_SQL = """WITH b AS (SELECT DISTINCT * FROM person_bio),
+v AS (
+  SELECT 'person_bio.sex' AS source_column, sex AS raw_value, pidm FROM b
+    WHERE sex IS NULL OR sex NOT IN ('M', 'F')
+  UNION ALL SELECT 'person_bio.mrtl_code', mrtl_code, pidm FROM b
+    WHERE mrtl_code IS NULL OR mrtl_code NOT IN ('S', 'M')
+  UNION ALL SELECT 'person_bio.citz_code', citz_code, pidm FROM b
+    WHERE citz_code IS NULL OR citz_code NOT IN ('Y', 'N', 'U')
+  UNION ALL SELECT 'person_bio.ethn_cde', ethn_cde, pidm FROM b
+    WHERE coalesce(TRY_CAST(trim(ethn_cde) AS DECIMAL(38, 10)) NOT IN (1, 2), true)
+  UNION ALL SELECT 'student_terms.resd_code', resd_code, pidm FROM student_terms
+    WHERE resd_code IS NULL OR resd_code NOT IN ('1', 'B', '6', 'M', '2'))
+SELECT source_column, raw_value, count(*) AS rows, count(DISTINCT pidm) AS persons
+FROM v GROUP BY source_column, raw_value"""
+
+
+def _unknown_codes_sql(table: str, column: str, code_type: str) -> str:
+    return f"""WITH d AS (SELECT code, count(description) AS described FROM code_book
+           WHERE code_type = '{code_type}' GROUP BY code)
+SELECT s.{column}, CASE WHEN d.code IS NULL THEN 'no_entry' ELSE 'no_description' END AS reason,
+       count(*) AS rows, count(DISTINCT s.pidm) AS persons
+FROM {table} s LEFT JOIN d ON d.code = s.{column}
+WHERE s.{column} IS NOT NULL AND (d.code IS NULL OR d.described = 0)
+GROUP BY s.{column}, reason"""
+
+
+UNKNOWN_SCHOOL_CODES_SQL = _unknown_codes_sql("school_history", "sbgi_code", "SBGI")
+UNKNOWN_RACE_CODES_SQL = _unknown_codes_sql("race_reports", "race_cde", "RACE")
+
+SOURCE_KEY_CHECK_SQL = """WITH
+cn AS (SELECT pidm, count(*) AS n FROM person_names WHERE change_ind IS NULL GROUP BY pidm HAVING count(*) >= 2),
+bi AS (SELECT pidm, count(*) AS n FROM (SELECT DISTINCT * FROM person_bio) GROUP BY pidm HAVING count(*) >= 2),
+rc AS (SELECT code, count(*) AS n FROM code_book WHERE code_type = 'RACE' GROUP BY code HAVING count(*) >= 2),
+sc AS (SELECT code, count(*) AS n FROM code_book WHERE code_type = 'SBGI' GROUP BY code HAVING count(*) >= 2),
+cm AS (SELECT pidm, count(*) AS n FROM study_cohort GROUP BY pidm HAVING count(*) >= 2),
+si AS (SELECT study_id, count(*) AS n FROM study_cohort WHERE study_id IS NOT NULL GROUP BY study_id
+       HAVING count(DISTINCT pidm) >= 2)
+SELECT 'current_name' AS check_name, count(*) AS violating_keys, CAST(coalesce(sum(n), 0) AS BIGINT) AS rows_involved FROM cn
+UNION ALL SELECT 'bio', count(*), CAST(coalesce(sum(n), 0) AS BIGINT) FROM bi
+UNION ALL SELECT 'race_code', count(*), CAST(coalesce(sum(n), 0) AS BIGINT) FROM rc
+UNION ALL SELECT 'school_code', count(*), CAST(coalesce(sum(n), 0) AS BIGINT) FROM sc
+UNION ALL SELECT 'cohort_member', count(*), CAST(coalesce(sum(n), 0) AS BIGINT) FROM cm
+UNION ALL SELECT 'study_id', count(*), CAST(coalesce(sum(n), 0) AS BIGINT) FROM si"""
+
+ORPHAN_HISTORY_ROWS_SQL = "\nUNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS orphan_rows, count(DISTINCT pidm) AS orphan_pidms FROM {t} "
+    f"WHERE pidm NOT IN (SELECT pidm FROM person_names)" for t in PERSON_TABLES)
+
+MALFORMED_EMAILS_SQL = r"""SELECT DISTINCT pidm, emal_code, email_address FROM emails
+WHERE NOT coalesce(
+  length(email_address) - length(replace(email_address, '@', '')) = 1
+  AND position('@' IN email_address) > 1
+  AND NOT regexp_matches(email_address, '\s')
+  AND regexp_full_match(string_split(email_address, '@')[2], '.+\..+'), false)"""
+
+PHONE_FORMAT_ISSUES_SQL = """SELECT * FROM (
+  SELECT pidm, tele_code, seqno,
+    phone_area IS NULL OR regexp_full_match(phone_area, '[0-9]{3}') AS area_ok,
+    coalesce(regexp_full_match(phone_number, '[0-9]{7}'), false) AS number_ok
+  FROM phones) WHERE NOT area_ok OR NOT number_ok"""
+
+ZIP_FORMAT_ISSUES_SQL = """SELECT pidm, atyp_code, seqno, zip FROM addresses
+WHERE natn_code IS NULL AND NOT coalesce(regexp_full_match(zip, '[0-9]{5}(-[0-9]{4})?'), false)"""
+
+EMAIL_DOMAIN_SQL = r"""CASE WHEN position('@' IN email_address) > 0
+  THEN lower(regexp_replace(string_split(email_address, '@')[-1], '^\s+|\s+$', '', 'g')) END"""
+
+EMAIL_DOMAIN_COUNTS_SQL = f"""SELECT {EMAIL_DOMAIN_SQL} AS domain, count(*) AS rows,
+  count(*) FILTER (WHERE status_ind = 'A') AS active_rows, count(DISTINCT pidm) AS persons
+FROM emails GROUP BY domain"""
+
+LATE_POSTED_CHARGES_SQL = """SELECT DISTINCT pidm, tran_number, term_code, detail_code, amount, effective_date, entry_date,
+  CAST(floor((epoch_us(entry_date) - epoch_us(effective_date)) / 86400000000) AS INTEGER) AS lag_days
+FROM account_charges
+WHERE epoch_us(entry_date) - epoch_us(effective_date) > CAST(720 AS BIGINT) * 3600 * 1000000"""
+
+VETERAN_BENEFIT_NET_SQL = """SELECT pidm, count(*) FILTER (WHERE amount > 0) AS positive_rows,
+  count(*) FILTER (WHERE amount = 0) AS zero_rows, count(*) FILTER (WHERE amount < 0) AS negative_rows,
+  CAST(sum(amount) AS DECIMAL(22, 2)) AS net_amount, count(*) FILTER (WHERE amount > 0) > 0 AS counts_as_veteran
+FROM (SELECT DISTINCT pidm, tran_number, amount FROM account_charges WHERE detail_code = 'EX21')
+GROUP BY pidm"""
+
+VETERAN_EVIDENCE_SOURCES_SQL = """SELECT pidm, has_benefit_charge, has_vet_code, has_vfor,
+  CAST(has_benefit_charge::INT + has_vet_code::INT + has_vfor::INT AS INTEGER) AS n_sources
+FROM (SELECT pidm, bool_or(k = 1) AS has_benefit_charge, bool_or(k = 2) AS has_vet_code, bool_or(k = 3) AS has_vfor
+      FROM (SELECT pidm, 1 AS k FROM account_charges WHERE detail_code = 'EX21' AND amount > 0
+            UNION ALL SELECT pidm, 2 FROM student_terms WHERE vetc_code IN ('0', '1', '2', '4', '6', '7', '9', 'P')
+            UNION ALL SELECT pidm, 3 FROM student_terms WHERE list_contains(atts_codes, 'VFOR'))
+      GROUP BY pidm)"""
