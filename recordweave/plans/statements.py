@@ -7,6 +7,7 @@ are estimates, learned or written to storage have no statement here.
 from __future__ import annotations
 
 from recordweave.plans import extract, history, links, person, quality
+from recordweave.streaming import jobs as streams
 
 STATEMENTS: dict[str, str] = {
     "student_extract": extract.STUDENT_EXTRACT_SQL,
@@ -58,6 +59,11 @@ STATEMENTS: dict[str, str] = {
     "shared_permanent_address": links.SHARED_PERMANENT_ADDRESS_SQL,
     "duplicate_person_groups": links.DUPLICATE_PERSON_GROUPS_SQL,
     "shared_identity_clusters": links.SHARED_IDENTITY_CLUSTERS_SQL,
+    "current_name_stream": streams.CURRENT_NAME_STREAM_SQL,
+    "preferred_email_stream": streams.PREFERRED_EMAIL_STREAM_SQL,
+    "bio_upsert_stream": streams.BIO_UPSERT_STREAM_SQL,
+    "veteran_flag_stream": streams.VETERAN_FLAG_STREAM_SQL,
+    "daily_charge_totals_stream": streams.DAILY_CHARGE_TOTALS_STREAM_SQL,
 }
 
 JOBS = {
@@ -110,4 +116,9 @@ JOBS = {
     "shared_permanent_address": links.shared_permanent_address,
     "duplicate_person_groups": links.duplicate_person_groups,
     "shared_identity_clusters": links.shared_identity_clusters,
+    "current_name_stream": streams.current_name_stream,
+    "preferred_email_stream": streams.preferred_email_stream,
+    "bio_upsert_stream": streams.bio_upsert_stream,
+    "veteran_flag_stream": streams.veteran_flag_stream,
+    "daily_charge_totals_stream": streams.daily_charge_totals_stream,
 }

@@ -49,4 +49,5 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "recor
             .config("spark.sql.adaptive.enabled", "true")
             .config("spark.sql.session.timeZone", "UTC")
             .config("spark.ui.enabled", "false")
+            .config("spark.ui.showConsoleProgress", "false")
             .getOrCreate())
