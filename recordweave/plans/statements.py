@@ -7,6 +7,7 @@ are estimates, learned or written to storage have no statement here.
 from __future__ import annotations
 
 from recordweave.plans import extract, history, links, person, quality
+from recordweave.sources import ingest
 from recordweave.streaming import jobs as streams
 
 STATEMENTS: dict[str, str] = {
@@ -64,6 +65,7 @@ STATEMENTS: dict[str, str] = {
     "bio_upsert_stream": streams.BIO_UPSERT_STREAM_SQL,
     "veteran_flag_stream": streams.VETERAN_FLAG_STREAM_SQL,
     "daily_charge_totals_stream": streams.DAILY_CHARGE_TOTALS_STREAM_SQL,
+    "source_ingest": ingest.SOURCE_INGEST_SQL,
 }
 
 JOBS = {
@@ -121,4 +123,5 @@ JOBS = {
     "bio_upsert_stream": streams.bio_upsert_stream,
     "veteran_flag_stream": streams.veteran_flag_stream,
     "daily_charge_totals_stream": streams.daily_charge_totals_stream,
+    "source_ingest": ingest.source_ingest,
 }
