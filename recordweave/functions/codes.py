@@ -109,3 +109,14 @@ def strip_space(col: Column | str) -> Column:
 def in_codes(col: Column | str, codes: Iterable[str]) -> Column:
     """Exact, case-sensitive membership; NULL is never a member."""
     return _col(col).isin(list(codes))
+
+
+def epoch_micros(col: Column | str) -> Column:
+    """Microseconds since 1970-01-01 of a zone-less timestamp, from its calendar fields.
+
+    No session time zone is involved, so the value orders timestamps exactly.
+    """
+    ts = _col(col)
+    days = F.datediff(F.to_date(ts), F.lit(dt.date(1970, 1, 1))).cast("long")
+    seconds = (F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)).cast("long")
+    return days * 86_400_000_000 + seconds * 1_000_000 + F.date_format(ts, "SSSSSS").cast("long")

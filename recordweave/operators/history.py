@@ -35,3 +35,53 @@ def latest(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
     if where is not None:
         df = df.filter(where)
     return rank_history(df, keys, order, "__rn").filter(F.col("__rn") == 1).drop("__rn")
+
+
+# Directions accepted by :func:`latest_by_kind`.
+DIRECTIONS = ("asc_nulls_first", "asc_nulls_last", "desc_nulls_first", "desc_nulls_last")
+
+
+def _sort_key(df: DataFrame, col: Column | str, direction: str) -> list[Column]:
+    """Struct fields whose ascending order is ``direction`` on ``col``, NULL placement included."""
+    from pyspark.sql.types import DateType, NumericType, TimestampNTZType
+
+    from recordweave.functions.codes import epoch_micros
+    c = F.col(col) if isinstance(col, str) else col
+    if direction not in DIRECTIONS:
+        raise ValueError(direction)
+    if direction.startswith("desc"):
+        typ = df.select(c).schema.fields[0].dataType
+        if isinstance(typ, NumericType):
+            value = -c
+        elif isinstance(typ, TimestampNTZType):
+            value = -epoch_micros(c)
+        elif isinstance(typ, DateType):
+            value = -F.datediff(c, F.lit("1970-01-01"))
+        else:
+            raise TypeError(f"descending order on {typ.simpleString()} is not supported")
+    else:
+        value = c
+    null_rank = c.isNotNull() if direction.endswith("nulls_first") else c.isNull()
+    return [null_rank, value]
+
+
+def latest_by_kind(df: DataFrame, key: str, kinds: dict[str, Column],
+                   order: Sequence[tuple[Column | str, str]], fields: dict[str, Column | str]) -> DataFrame:
+    """For each key and each kind, the first row of that kind in ``order``, in one aggregate.
+
+    ``kinds`` maps an output prefix to the condition a row must meet for that
+    kind; ``fields`` maps output names to columns of the chosen row.  The
+    result has ``key`` and ``<prefix>_<field>`` for every kind, NULL when the
+    key has no row of a kind.  One scan and one shuffle serve every kind, and
+    the aggregate merges map-side, so a key with a very long history ships one
+    partial row per task.  Put enough columns in ``order`` to make the choice unique.
+    """
+    keys: list[Column] = []
+    for col, direction in order:
+        keys.extend(_sort_key(df, col, direction))
+    ordering = F.struct(*[k.alias(f"k{i}") for i, k in enumerate(keys)])
+    value = F.struct(*[(F.col(v) if isinstance(v, str) else v).alias(n) for n, v in fields.items()])
+    aggs = [F.min_by(value, F.when(cond, ordering)).alias(prefix) for prefix, cond in kinds.items()]
+    picked = df.groupBy(key).agg(*aggs)
+    return picked.select(key, *[F.col(f"{prefix}.{n}").alias(f"{prefix}_{n}")
+                                for prefix in kinds for n in fields])

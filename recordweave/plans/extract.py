@@ -30,13 +30,8 @@ def person_row(t: SourceTables, cfg: ExtractConfig = DEFAULT_CONFIG) -> DataFram
         parts.veteran_evidence(t, cfg),
         parts.latest_school(t, cfg),
         parts.race_summary(t, cfg),
-        parts.latest_address(t, cfg.permanent_address_kind, "perm"),
         parts.latest_term(t),
-        parts.latest_address(t, cfg.mailing_address_kind, "mail"),
-        parts.latest_listed_phone(t, cfg.local_phone_kind, "phone1", cfg),
-        parts.latest_listed_phone(t, cfg.permanent_phone_kind, "phone2", cfg),
-        parts.campus_email_part(t, cfg),
-        parts.preferred_email_part(t, cfg),
+        *parts.contact_parts(t, cfg),
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from recordweave.config import DEFAULT_CONFIG, ExtractConfig
 from recordweave.functions.codes import concat_present
-from recordweave.operators.history import latest
+from recordweave.operators.history import latest, latest_by_kind
 from recordweave.operators.joins import lookup
 from recordweave.sources.tables import SourceTables
 
@@ -52,23 +52,21 @@ def veteran_evidence(t: SourceTables, cfg: ExtractConfig = DEFAULT_CONFIG) -> Da
     """Which kinds of veteran evidence each pidm has; pidms without any get no row.
 
     Exemption charges are judged one row at a time (a later reversal does not
-    cancel a positive charge).  The filters reach the Parquet scans, and the
-    final aggregate is partial, so the large transaction table only ships one
-    row per pidm and task.
+    cancel a positive charge).  The charge filter reaches the Parquet scan, each
+    table is scanned once, and the final aggregate is partial, so the large
+    transaction table ships at most one row per pidm and task.
     """
     charges = (t.account_charges
                .filter((F.col("detail_code") == cfg.veteran_detail_code) & (F.col("amount") > 0))
-               .select("pidm", F.lit(1).alias("kind")))
-    terms = t.student_terms
-    codes = (terms.filter(F.col("vetc_code").isin(list(cfg.veteran_cert_codes)))
-             .select("pidm", F.lit(2).alias("kind")))
-    attrs = (terms.filter(F.array_contains("atts_codes", cfg.veteran_attribute))
-             .select("pidm", F.lit(3).alias("kind")))
-    ev = charges.unionByName(codes).unionByName(attrs)
-    return ev.groupBy("pidm").agg(
-        F.max(F.col("kind") == 1).alias("has_benefit_charge"),
-        F.max(F.col("kind") == 2).alias("has_vet_code"),
-        F.max(F.col("kind") == 3).alias("has_vfor"),
+               .select("pidm", F.lit(True).alias("b"), F.lit(False).alias("v"), F.lit(False).alias("f")))
+    vet_code = F.coalesce(F.col("vetc_code").isin(list(cfg.veteran_cert_codes)), F.lit(False))
+    vfor = F.coalesce(F.array_contains("atts_codes", cfg.veteran_attribute), F.lit(False))
+    terms = (t.student_terms.select("pidm", F.lit(False).alias("b"), vet_code.alias("v"), vfor.alias("f"))
+             .filter(F.col("v") | F.col("f")))
+    return charges.unionByName(terms).groupBy("pidm").agg(
+        F.bool_or("b").alias("has_benefit_charge"),
+        F.bool_or("v").alias("has_vet_code"),
+        F.bool_or("f").alias("has_vfor"),
     )
 
 
@@ -118,20 +116,30 @@ def race_summary(t: SourceTables, cfg: ExtractConfig = DEFAULT_CONFIG) -> DataFr
     return r.groupBy("pidm").agg(*aggs)
 
 
-def latest_address(t: SourceTables, kind: str, prefix: str) -> DataFrame:
-    """The highest-sequence address of one kind per pidm; lines 2 and 3 joined with no separator.
+ADDRESS_ORDER = [("seqno", "desc_nulls_last"), ("activity_date", "desc_nulls_last"),
+                 ("street_line1", "asc_nulls_last")]
+
+
+def latest_addresses(t: SourceTables, kinds: dict[str, str]) -> DataFrame:
+    """The highest-sequence address of each kind per pidm, all kinds from one scan and one shuffle.
 
-    Status and validity dates are not checked.  Values are kept as stored.
+    ``kinds`` maps an output prefix to an address type.  Line 2 is lines 2 and
+    3 joined with no separator, skipping NULL or empty parts.  Status and
+    validity dates are not checked; values are kept as stored.
     """
-    row = latest(t.addresses, ["pidm"], [
-        F.col("seqno").desc_nulls_last(), F.col("activity_date").desc_nulls_last(),
-        F.col("street_line1").asc_nulls_last()], where=F.col("atyp_code") == kind)
-    return row.select(
-        "pidm",
-        F.col("street_line1").alias(f"{prefix}_line1"),
-        concat_present("street_line2", "street_line3", skip_empty=True).alias(f"{prefix}_line2"),
-        F.col("city").alias(f"{prefix}_city"), F.col("stat_code").alias(f"{prefix}_state"),
-        F.col("zip").alias(f"{prefix}_zip"), F.col("natn_code").alias(f"{prefix}_natn_code"))
+    a = t.addresses.filter(F.col("atyp_code").isin(list(kinds.values())))
+    fields = {
+        "line1": "street_line1",
+        "line2": concat_present("street_line2", "street_line3", skip_empty=True),
+        "city": "city", "state": "stat_code", "zip": "zip", "natn_code": "natn_code",
+    }
+    conds = {prefix: F.col("atyp_code") == kind for prefix, kind in kinds.items()}
+    return latest_by_kind(a, "pidm", conds, ADDRESS_ORDER, fields)
+
+
+def latest_address(t: SourceTables, kind: str, prefix: str) -> DataFrame:
+    """The highest-sequence address of one kind per pidm (see :func:`latest_addresses`)."""
+    return latest_addresses(t, {prefix: kind})
 
 
 def latest_term(t: SourceTables) -> DataFrame:
@@ -143,37 +151,68 @@ def latest_term(t: SourceTables) -> DataFrame:
                       F.lit(True).alias("has_term"))
 
 
+PHONE_ORDER = [("seqno", "desc_nulls_last"), ("activity_date", "desc_nulls_last"),
+               ("phone_area", "asc_nulls_last"), ("phone_number", "asc_nulls_last")]
+
+
+def latest_listed_phones(t: SourceTables, kinds: dict[str, str], cfg: ExtractConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The highest-sequence listed phone of each kind per pidm; area and number joined as stored.
+
+    ``kinds`` maps an output column to a phone type.  A NULL unlisted flag means
+    listed, so an older listed number beats a newer unlisted one.
+    """
+    listed = F.col("unlist_ind").isNull() | F.col("unlist_ind").isin(list(cfg.listed_values))
+    p = t.phones.filter(listed & F.col("tele_code").isin(list(kinds.values())))
+    conds = {out: F.col("tele_code") == kind for out, kind in kinds.items()}
+    picked = latest_by_kind(p, "pidm", conds, PHONE_ORDER,
+                            {"number": concat_present("phone_area", "phone_number")})
+    return picked.select("pidm", *[F.col(f"{out}_number").alias(out) for out in kinds])
+
+
 def latest_listed_phone(t: SourceTables, kind: str, out: str,
                         cfg: ExtractConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The highest-sequence listed phone of one kind; area and number joined as stored.
+    """The highest-sequence listed phone of one kind (see :func:`latest_listed_phones`)."""
+    return latest_listed_phones(t, {out: kind}, cfg)
 
-    A NULL unlisted flag means listed, so an older listed number beats a newer
-    unlisted one.
+
+def latest_emails(t: SourceTables, kinds: dict[str, object]) -> DataFrame:
+    """The most recent e-mail row meeting each condition, lower-cased; ties to the smallest address.
+
+    ``kinds`` maps an output column to a row condition.  One scan and one
+    shuffle serve every condition.
     """
-    listed = F.col("unlist_ind").isNull() | F.col("unlist_ind").isin(list(cfg.listed_values))
-    row = latest(t.phones, ["pidm"], [
-        F.col("seqno").desc_nulls_last(), F.col("activity_date").desc_nulls_last()],
-        where=(F.col("tele_code") == kind) & listed)
-    return row.select("pidm", concat_present("phone_area", "phone_number").alias(out))
+    e = t.emails.withColumn("__low", F.lower(F.col("email_address")))
+    picked = latest_by_kind(e, "pidm", kinds, [("activity_date", "desc_nulls_last"), ("__low", "asc_nulls_last")],
+                            {"address": "__low"})
+    return picked.select("pidm", *[F.col(f"{out}_address").alias(out) for out in kinds])
 
 
-def latest_email(t: SourceTables, where, out: str) -> DataFrame:
-    """The most recent e-mail row passing ``where``, lower-cased; ties to the smallest address."""
-    low = F.lower(F.col("email_address"))
-    row = latest(t.emails.withColumn("__low", low), ["pidm"], [
-        F.col("activity_date").desc_nulls_last(), F.col("__low").asc_nulls_last()], where=where)
-    return row.select("pidm", F.col("__low").alias(out))
+def campus_email_condition(cfg: ExtractConfig = DEFAULT_CONFIG):
+    """Active, and in the campus domain (case-insensitive, untrimmed, so a trailing space fails)."""
+    return ((F.col("status_ind") == cfg.active_email_status)
+            & F.lower(F.col("email_address")).endswith(cfg.campus_domain.lower()))
+
+
+def preferred_email_condition(cfg: ExtractConfig = DEFAULT_CONFIG):
+    """Active and preferred, any domain."""
+    return ((F.col("status_ind") == cfg.active_email_status) & (F.col("preferred_ind") == cfg.preferred_flag))
 
 
 def campus_email_part(t: SourceTables, cfg: ExtractConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Most recent active address in the campus domain (case-insensitive, untrimmed)."""
-    cond = ((F.col("status_ind") == cfg.active_email_status)
-            & F.lower(F.col("email_address")).endswith(cfg.campus_domain.lower()))
-    return latest_email(t, cond, "campus_email")
+    """Most recent active address in the campus domain."""
+    return latest_emails(t, {"campus_email": campus_email_condition(cfg)})
 
 
 def preferred_email_part(t: SourceTables, cfg: ExtractConfig = DEFAULT_CONFIG) -> DataFrame:
     """Most recent active preferred address in any domain; no fallback."""
-    cond = ((F.col("status_ind") == cfg.active_email_status)
-            & (F.col("preferred_ind") == cfg.preferred_flag))
-    return latest_email(t, cond, "preferred_email")
+    return latest_emails(t, {"preferred_email": preferred_email_condition(cfg)})
+
+
+def contact_parts(t: SourceTables, cfg: ExtractConfig = DEFAULT_CONFIG) -> list[DataFrame]:
+    """Both addresses, both phones and both e-mails: one scan and one shuffle per table."""
+    return [
+        latest_addresses(t, {"perm": cfg.permanent_address_kind, "mail": cfg.mailing_address_kind}),
+        latest_listed_phones(t, {"phone1": cfg.local_phone_kind, "phone2": cfg.permanent_phone_kind}, cfg),
+        latest_emails(t, {"campus_email": campus_email_condition(cfg),
+                          "preferred_email": preferred_email_condition(cfg)}),
+    ]

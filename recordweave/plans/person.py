@@ -198,12 +198,7 @@ def contact_completeness(spark: SparkSession, location: str) -> DataFrame:
     """Which of the six contact fields each member lacks, and how many."""
     t = SourceTables(spark, location)
     cfg = DEFAULT_CONFIG
-    wide = attach(cohort_members(t),
-                  parts.latest_address(t, cfg.permanent_address_kind, "perm"),
-                  parts.latest_address(t, cfg.mailing_address_kind, "mail"),
-                  parts.latest_listed_phone(t, cfg.local_phone_kind, "phone1", cfg),
-                  parts.latest_listed_phone(t, cfg.permanent_phone_kind, "phone2", cfg),
-                  parts.campus_email_part(t, cfg), parts.preferred_email_part(t, cfg))
+    wide = attach(cohort_members(t), *parts.contact_parts(t, cfg))
     flags = {
         "has_permanent_address": F.col("perm_line1").isNotNull(),
         "has_mailing_address": F.col("mail_line1").isNotNull(),

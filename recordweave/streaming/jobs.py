@@ -11,7 +11,6 @@ uncommitted one into the same batch folder, so no row is lost or counted twice.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,12 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from recordweave.config import DEFAULT_CONFIG
+from recordweave.functions.codes import epoch_micros
 from recordweave.session import run_folder
 from recordweave.sources.schemas import SCHEMAS
 from recordweave.streaming.keyed_table import KeyedTable
 
-EPOCH = dt.datetime(1970, 1, 1)
-
 
 def source_stream(spark: SparkSession, location: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """Rows appended to ``<location>/<table>.parquet`` as a stream, with the declared schema."""
@@ -46,14 +44,8 @@ def _as_glob(path: str) -> str:
 
 
 def _micros(c: str) -> Column:
-    """Microseconds since 1970 of a zone-less timestamp, for ordering inside structs.
-
-    Computed from the calendar fields, so no session time zone is involved.
-    """
-    ts = F.col(c)
-    days = F.datediff(F.to_date(ts), F.lit(EPOCH.date())).cast("long")
-    seconds = (F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)).cast("long")
-    return days * 86_400_000_000 + seconds * 1_000_000 + F.date_format(ts, "SSSSSS").cast("long")
+    """Microseconds since 1970 of a zone-less timestamp, for ordering inside structs."""
+    return epoch_micros(c)
 
 
 def current_names_aggregate(names: DataFrame) -> DataFrame:
