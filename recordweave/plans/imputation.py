@@ -66,7 +66,7 @@ def graduation_pipeline(seed: int = 7) -> Pipeline:
                             outputCols=[f"{c}_oh" for c in CATEGORICAL], handleInvalid="keep")
     assembler = VectorAssembler(inputCols=list(NUMERIC) + [f"{c}_oh" for c in CATEGORICAL],
                                 outputCol="features")
-    gbt = GBTRegressor(featuresCol="features", labelCol="label_offset", maxIter=30, maxDepth=4,
+    gbt = GBTRegressor(featuresCol="features", labelCol="label_offset", maxIter=10, maxDepth=4,
                        lossType="absolute", seed=seed)
     return Pipeline(stages=[*indexers, encoder, assembler, gbt])
 
