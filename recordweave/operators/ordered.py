@@ -1,0 +1,127 @@
+"""Position, size and previous row within ordered groups, for groups of any size.
+
+A window partitioned by the group sends a whole group to one task; when one
+group holds a large share of the rows that task does all of the work.  Here
+the rows are range-partitioned on (group keys, order), so Spark's sampled
+range bounds split a large group across many tasks.  Each task numbers its
+rows in one pass over Arrow batches, carrying the open group from batch to
+batch.  Only groups that cross a partition boundary then need a correction,
+and every segment of such a group is the first or the last group of its
+partition, so the correction table holds at most two rows per partition and
+is broadcast.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+
+PART, POS, SEG_ROWS, SEG_FIRST, SEG_LAST = "__part", "__pos", "__seg_rows", "__seg_first", "__seg_last"
+
+
+def _number_partition(keys: list[str], carry: list[str]):
+    """Numbers the rows of one sorted partition: position in segment, segment size, first/last
+    segment flags and the previous row's ``carry`` values within the segment."""
+
+    def run(batches):
+        buffer: list[pd.DataFrame] = []   # rows of the segment still open
+        open_key, open_count, last_carry = None, 0, None
+        first_pending = True
+
+        def flush(rows, is_last):
+            nonlocal first_pending
+            seg = pd.concat(rows, ignore_index=True)
+            seg[SEG_ROWS] = len(seg)
+            seg[SEG_FIRST] = first_pending
+            seg[SEG_LAST] = is_last
+            first_pending = False
+            return seg
+
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            pdf = pdf.reset_index(drop=True)
+            k = pdf[keys]
+            starts = (k != k.shift()).any(axis=1)
+            starts.iloc[0] = open_key is None or tuple(k.iloc[0]) != open_key
+            run_id = starts.cumsum()            # 0 marks rows that continue the open segment
+            pos = pdf.groupby(run_id).cumcount() + 1
+            pos = pos.where(run_id != 0, pos + open_count)
+            pdf[POS] = pos.astype("int64")
+            for c in carry:
+                prev = pdf[c].shift().astype(object)
+                prev[starts.to_numpy()] = None
+                if run_id.iloc[0] == 0 and last_carry is not None:
+                    prev.iloc[0] = last_carry[c]
+                pdf[f"prev_{c}"] = prev
+            runs = list(pdf.groupby(run_id, sort=True))
+            for i, (rid, rows) in enumerate(runs):
+                if rid == 0:
+                    buffer.append(rows)
+                    open_count += len(rows)
+                    continue
+                if buffer:
+                    yield flush(buffer, False)
+                buffer, open_count = [rows], len(rows)
+            tail = runs[-1][1]
+            open_key = tuple(tail[keys].iloc[-1])
+            last_carry = {c: tail[c].iloc[-1] for c in carry}
+        if buffer:
+            yield flush(buffer, True)
+
+    return run
+
+
+def ordered_groups(df: DataFrame, keys: Sequence[str], order: Sequence[Column], carry: Sequence[str] = (),
+                   partitions: int | None = None) -> DataFrame:
+    """Every row of ``df`` with ``rn`` (1-based position in its group in ``order``) and
+    ``group_rows``; for each column in ``carry`` also ``prev_<column>``, its value on the
+    previous row of the group, and ``has_prev`` (false on a group's first row).
+
+    ``order`` must make positions unique within a group.  ``partitions``
+    (default: the session's shuffle partitions) sets the number of range
+    partitions; choose it so that one partition fits a task's memory.
+    """
+    keys, carry = list(keys), list(carry)
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sort = [F.col(k).asc_nulls_first() for k in keys] + list(order)
+    ranged = df.repartitionByRange(n, *sort).sortWithinPartitions(*sort).withColumn(PART, F.spark_partition_id())
+    schema = StructType(list(ranged.schema.fields) + [StructField(POS, LongType())]
+                        + [StructField(f"prev_{c}", ranged.schema[c].dataType) for c in carry]
+                        + [StructField(SEG_ROWS, LongType()), StructField(SEG_FIRST, BooleanType()),
+                           StructField(SEG_LAST, BooleanType())])
+    local = ranged.mapInPandas(_number_partition(keys, carry), schema)
+
+    # Segments that touch a partition boundary: at most two per partition, with the carry
+    # values of a last segment's last row.
+    boundary = local.filter((F.col(SEG_FIRST) | F.col(SEG_LAST))
+                            & ((F.col(POS) == 1) | (F.col(SEG_LAST) & (F.col(POS) == F.col(SEG_ROWS)))))
+    segs = boundary.groupBy(PART, *keys).agg(
+        F.first(SEG_ROWS).alias("rows"),
+        *([F.max_by(F.struct(*carry), POS).alias("last_row")] if carry else []))
+    w = Window.partitionBy(*keys).orderBy(PART)
+    whole = Window.partitionBy(*keys)
+    fix = (segs.withColumn("offset", F.coalesce(F.sum("rows").over(w.rowsBetween(Window.unboundedPreceding, -1)),
+                                                F.lit(0)))
+           .withColumn("total", F.sum("rows").over(whole))
+           .withColumn("n_segs", F.count(F.lit(1)).over(whole))
+           .withColumn("prev_last", F.lag("last_row").over(w) if carry else F.lit(None))
+           .filter(F.col("n_segs") > 1)
+           .select(PART, *keys, "offset", "total", "prev_last"))
+    # At most two rows per range partition, so the broadcast size is bounded by the partition count.
+    j = local.join(F.broadcast(fix), [PART, *keys], "left")
+    offset = F.coalesce(F.col("offset"), F.lit(0))
+    out = [F.col(c) for c in df.columns] + [
+        (F.col(POS) + offset).cast("int").alias("rn"),
+        F.coalesce(F.col("total"), F.col(SEG_ROWS)).cast("int").alias("group_rows")]
+    continued = (F.col(POS) == 1) & (offset > 0)
+    for c in carry:
+        out.append(F.when(continued, F.col(f"prev_last.{c}")).otherwise(F.col(f"prev_{c}")).alias(f"prev_{c}"))
+    if carry:
+        out.append(((F.col(POS) > 1) | continued).alias("has_prev"))
+    return j.select(*out)

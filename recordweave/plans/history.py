@@ -6,12 +6,13 @@ school record, address versions) and summaries of the term-effective records.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordweave.config import DEFAULT_CONFIG
 from recordweave.operators.history import latest
 from recordweave.operators.joins import flatten, lookup
+from recordweave.operators.ordered import ordered_groups
 from recordweave.plans import parts, rules
 from recordweave.sources.tables import SourceTables
 
@@ -62,14 +63,16 @@ def school_history_described(spark: SparkSession, location: str) -> DataFrame:
 
 
 def ranked_address_history(spark: SparkSession, location: str) -> DataFrame:
-    """Each address row numbered newest first within its person and type, with the version count."""
+    """Each address row numbered newest first within its person and type, with the version count.
+
+    Ranking uses :func:`ordered_groups`, so one person with a very long
+    address history is split across tasks instead of landing in one.
+    """
     t = SourceTables(spark, location)
-    w = Window.partitionBy("pidm", "atyp_code")
-    ranked = (t.addresses.select("pidm", "atyp_code", "seqno")
-              .withColumn("rn", F.row_number().over(w.orderBy(F.col("seqno").desc_nulls_last())))
-              .withColumn("versions", F.count(F.lit(1)).over(w).cast("int")))
-    return ranked.select("pidm", "atyp_code", "seqno", F.col("rn").cast("int").alias("rn"),
-                         (F.col("rn") == 1).alias("is_current"), "versions")
+    rows = t.addresses.select("pidm", "atyp_code", "seqno")
+    ranked = ordered_groups(rows, ["pidm", "atyp_code"], [F.col("seqno").desc_nulls_last()])
+    return ranked.select("pidm", "atyp_code", "seqno", "rn", (F.col("rn") == 1).alias("is_current"),
+                         F.col("group_rows").alias("versions"))
 
 
 def race_pivot(spark: SparkSession, location: str) -> DataFrame:
@@ -94,16 +97,17 @@ def term_span_per_person(spark: SparkSession, location: str) -> DataFrame:
 
 
 def residency_changes(spark: SparkSession, location: str) -> DataFrame:
-    """Each change of residency class between a person's consecutive term-effective records."""
+    """Each change of residency class between a person's consecutive term-effective records.
+
+    The previous record comes from :func:`ordered_groups`, so a person with a
+    very long term history is split across tasks instead of landing in one.
+    """
     t = SourceTables(spark, location)
-    w = Window.partitionBy("pidm").orderBy(F.col("term_code_eff").asc_nulls_last())
-    classed = t.student_terms.select("pidm", "term_code_eff",
-                                     rules.residency_class("resd_code").alias("cls"))
-    seq = (classed.withColumn("prev_term_code_eff", F.lag("term_code_eff").over(w))
-           .withColumn("prev_class", F.lag("cls").over(w))
-           .withColumn("has_prev", F.lag(F.lit(True)).over(w)))
-    return (seq.filter(F.col("has_prev") & (F.col("cls") != F.col("prev_class")))
-            .select("pidm", "term_code_eff", "prev_term_code_eff", F.col("prev_class").cast("int"),
+    classed = t.student_terms.select("pidm", "term_code_eff", rules.residency_class("resd_code").alias("cls"))
+    seq = ordered_groups(classed, ["pidm"], [F.col("term_code_eff").asc_nulls_last()],
+                         carry=["term_code_eff", "cls"])
+    return (seq.filter(F.col("has_prev") & (F.col("cls") != F.col("prev_cls")))
+            .select("pidm", "term_code_eff", "prev_term_code_eff", F.col("prev_cls").cast("int").alias("prev_class"),
                     F.col("cls").cast("int").alias("new_class")))
 
 

@@ -1,7 +1,5 @@
 """Estimates stay within their stated error of the exact answers."""
 
-import duckdb
-import pytest
 
 from recordweave.plans import estimates
 from tests.oracle import duck_connection

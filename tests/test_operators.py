@@ -93,3 +93,28 @@ def test_flatten_union_flag(spark):
     assert union_distinct([a, b]).count() == 2
     base = spark.createDataFrame([(1,), (3,)], "pidm long")
     assert sorted(tuple(r) for r in flag_any(base, "pidm", [a, b], "f").collect()) == [(1, 1), (3, 0)]
+
+
+def test_ordered_groups_split_hot_group(spark):
+    import random
+
+    from pyspark.sql import Window
+
+    from recordweave.operators.ordered import ordered_groups
+    rnd = random.Random(1)
+    rows = [(1, "A", i, rnd.choice(["x", "y", None])) for i in range(300)]  # one hot group
+    rows += [(p, rnd.choice("AB"), rnd.randrange(10**6), rnd.choice(["x", "y", None]))
+             for p in range(2, 120) for _ in range(rnd.randrange(1, 4))]
+    df = spark.createDataFrame(rows, "pidm long, k string, s long, v string").dropDuplicates(["pidm", "k", "s"])
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        got = ordered_groups(df, ["pidm", "k"], [F.col("s").desc()], carry=["v", "s"], partitions=6)
+        got_rows = sorted(map(tuple, got.collect()))
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    w = Window.partitionBy("pidm", "k").orderBy(F.col("s").desc())
+    want = df.select("*", F.row_number().over(w).alias("rn"),
+                     F.count(F.lit(1)).over(Window.partitionBy("pidm", "k")).alias("group_rows"),
+                     F.lag("v").over(w).alias("prev_v"), F.lag("s").over(w).alias("prev_s"),
+                     (F.row_number().over(w) > 1).alias("has_prev"))
+    assert got_rows == sorted(map(tuple, want.select(*got.columns).collect()))
