@@ -97,7 +97,7 @@ def source_key_check(spark: SparkSession, location: str) -> DataFrame:
 
 def orphan_rows(t: SourceTables, table: str) -> DataFrame:
     """Stored rows of ``table`` whose pidm has no person_names row, current or not."""
-    known = t.person_names.select("pidm")
+    known = t.person_names.select("pidm").distinct()
     return t[table].join(known, "pidm", "left_anti")
 
 

@@ -10,6 +10,7 @@ what was written, not recomputed from the source.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,9 +31,12 @@ def ingest_table(spark: SparkSession, name: str, location: str, target: str, fmt
 
 
 def ingest(spark: SparkSession, location: str, target: str,
-           tables: Sequence[str] = SOURCE_TABLES, fmt: str = "parquet") -> DataFrame:
+           tables: Sequence[str] = SOURCE_TABLES, fmt: str = "parquet", parallel: int = 4) -> DataFrame:
     """Ingest every source table into ``target``; one counts row per table."""
-    rows = [ingest_table(spark, name, location, target, fmt) for name in tables]
+    # Tables are independent jobs; submitting several at once keeps the cluster busy while a
+    # small table's job finishes.  Spark schedules concurrent jobs from different threads.
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(tables)))) as pool:
+        rows = list(pool.map(lambda name: ingest_table(spark, name, location, target, fmt), tables))
     out = rows[0]
     for r in rows[1:]:
         out = out.unionByName(r)
