@@ -25,21 +25,16 @@ PART, POS, SEG_ROWS, SEG_FIRST, SEG_LAST = "__part", "__pos", "__seg_rows", "__s
 
 def _number_partition(keys: list[str], carry: list[str]):
     """Numbers the rows of one sorted partition: position in segment, segment size, first/last
-    segment flags and the previous row's ``carry`` values within the segment."""
+    segment flags and the previous row's ``carry`` values within the segment.
+
+    Each Arrow batch is handled with vectorized pandas operations; only the
+    rows of the segment still open at the end of a batch are held back.
+    """
 
     def run(batches):
-        buffer: list[pd.DataFrame] = []   # rows of the segment still open
+        held: list[pd.DataFrame] = []     # rows of the open segment, numbered, size unknown yet
         open_key, open_count, last_carry = None, 0, None
-        first_pending = True
-
-        def flush(rows, is_last):
-            nonlocal first_pending
-            seg = pd.concat(rows, ignore_index=True)
-            seg[SEG_ROWS] = len(seg)
-            seg[SEG_FIRST] = first_pending
-            seg[SEG_LAST] = is_last
-            first_pending = False
-            return seg
+        first_open = True                 # the partition's first segment has not closed yet
 
         for pdf in batches:
             if pdf.empty:
@@ -48,30 +43,50 @@ def _number_partition(keys: list[str], carry: list[str]):
             k = pdf[keys]
             starts = (k != k.shift()).any(axis=1)
             starts.iloc[0] = open_key is None or tuple(k.iloc[0]) != open_key
-            run_id = starts.cumsum()            # 0 marks rows that continue the open segment
+            run_id = starts.cumsum()                       # 0 marks rows continuing the open segment
+            if run_id.iloc[0] != 0 and held:               # the open segment ended with the last batch
+                seg = pd.concat(held, ignore_index=True)
+                seg[SEG_ROWS] = open_count
+                yield seg
+                held, open_count, first_open = [], 0, False
             pos = pdf.groupby(run_id).cumcount() + 1
-            pos = pos.where(run_id != 0, pos + open_count)
-            pdf[POS] = pos.astype("int64")
+            pdf[POS] = pos.where(run_id != 0, pos + open_count).astype("int64")
             for c in carry:
                 prev = pdf[c].shift().astype(object)
                 prev[starts.to_numpy()] = None
                 if run_id.iloc[0] == 0 and last_carry is not None:
                     prev.iloc[0] = last_carry[c]
                 pdf[f"prev_{c}"] = prev
-            runs = list(pdf.groupby(run_id, sort=True))
-            for i, (rid, rows) in enumerate(runs):
-                if rid == 0:
-                    buffer.append(rows)
-                    open_count += len(rows)
-                    continue
-                if buffer:
-                    yield flush(buffer, False)
-                buffer, open_count = [rows], len(rows)
-            tail = runs[-1][1]
+            sizes = run_id.map(run_id.value_counts()).astype("int64")
+            continuing = run_id == 0
+            sizes[continuing] = open_count + int(continuing.sum())
+            pdf[SEG_ROWS] = sizes
+            pdf[SEG_FIRST] = (run_id == run_id.iloc[0]) & first_open
+            pdf[SEG_LAST] = False
+            last_run = run_id.iloc[-1]
+            closed = pdf[run_id != last_run]
+            tail = pdf[run_id == last_run]
+            if not closed.empty:
+                if held:                                   # the open segment ends in this batch
+                    n = open_count + int(continuing.sum())
+                    for h in held:
+                        h[SEG_ROWS] = n
+                    yield pd.concat(held + [closed], ignore_index=True)
+                else:
+                    yield closed
+                held, open_count, first_open = [], 0, False
+            if last_run == 0:
+                held.append(tail)
+                open_count += len(tail)
+            else:
+                held, open_count = [tail], len(tail)
             open_key = tuple(tail[keys].iloc[-1])
             last_carry = {c: tail[c].iloc[-1] for c in carry}
-        if buffer:
-            yield flush(buffer, True)
+        if held:
+            seg = pd.concat(held, ignore_index=True)
+            seg[SEG_ROWS] = len(seg)
+            seg[SEG_LAST] = True
+            yield seg
 
     return run
 

@@ -118,3 +118,20 @@ def test_ordered_groups_split_hot_group(spark):
                      F.lag("v").over(w).alias("prev_v"), F.lag("s").over(w).alias("prev_s"),
                      (F.row_number().over(w) > 1).alias("has_prev"))
     assert got_rows == sorted(map(tuple, want.select(*got.columns).collect()))
+
+
+def test_ordered_groups_when_groups_align_with_batches(spark):
+    from pyspark.sql import Window
+
+    from recordweave.operators.ordered import ordered_groups
+    rows = [(g, i, f"v{g}-{i}") for g in range(12) for i in range(7 if g % 3 else 14)]
+    df = spark.createDataFrame(rows, "g long, i long, v string")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        got = sorted(map(tuple, ordered_groups(df, ["g"], [F.col("i").asc()], carry=["v"], partitions=3).collect()))
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    w = Window.partitionBy("g").orderBy("i")
+    want = df.select("*", F.row_number().over(w).alias("rn"), F.count(F.lit(1)).over(Window.partitionBy("g"))
+                     .alias("group_rows"), F.lag("v").over(w).alias("prev_v"), (F.row_number().over(w) > 1).alias("has_prev"))
+    assert got == sorted(map(tuple, want.collect()))
