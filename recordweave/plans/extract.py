@@ -16,15 +16,14 @@ from pyspark.sql import functions as F
 from recordweave.config import DEFAULT_CONFIG, ExtractConfig
 from recordweave.plans import parts, rules
 from recordweave.plans.layout import BLANK_FIELDS, CODED_FIELDS, DATA_FIELDS, FIELD_TYPES, LAYOUT, MINUS_ONE_FIELDS
-from recordweave.plans.members import attach, cohort_members, current_names
+from recordweave.plans.members import attach, named_members
 from recordweave.sources.tables import SourceTables
 
 
 def person_row(t: SourceTables, cfg: ExtractConfig = DEFAULT_CONFIG) -> DataFrame:
     """The wide row of raw inputs: cohort base joined with every per-person part."""
-    names = current_names(t).select("pidm", "first_name", "mi", "last_name")
     return attach(
-        cohort_members(t), names,
+        named_members(t),
         parts.bio_record(t),
         parts.latest_visa_record(t),
         parts.veteran_evidence(t, cfg),

@@ -35,6 +35,13 @@ def cohort_members(t: SourceTables) -> DataFrame:
     return restrict(t.study_cohort.select("pidm", "study_id"), current, "pidm")
 
 
+def named_members(t: SourceTables) -> DataFrame:
+    """Current cohort members with their current name: ``pidm``, ``study_id``, ``first_name``,
+    ``mi`` and ``last_name``, from one scan of the name table."""
+    names = current_names(t).select("pidm", "first_name", "mi", "last_name")
+    return t.study_cohort.select("pidm", "study_id").join(names, "pidm")
+
+
 def attach(members: DataFrame, *parts: DataFrame) -> DataFrame:
     """Left-join per-person parts (one row per pidm each) to the members."""
     out = members

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from recordweave.config import DEFAULT_CONFIG, ExtractConfig
 from recordweave.operators.history import latest
 from recordweave.plans import parts, rules
-from recordweave.plans.members import attach, cohort_members, current_names
+from recordweave.plans.members import attach, cohort_members, current_names, named_members
 from recordweave.sources.tables import SourceTables
 
 
@@ -21,9 +21,7 @@ def _student(df: DataFrame) -> DataFrame:
 
 
 def student_identity_of(t: SourceTables) -> DataFrame:
-    m = cohort_members(t)
-    names = current_names(t).select("pidm", "first_name", "mi", "last_name")
-    wide = attach(m, names, parts.bio_record(t))
+    wide = attach(named_members(t), parts.bio_record(t))
     return wide.select(
         F.col("pidm").alias("StudentID"), F.col("study_id").alias("StudyID"),
         F.col("first_name").alias("Firstname"), F.col("mi").alias("Middlename"),

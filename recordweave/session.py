@@ -42,6 +42,23 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+# Settings for large clusters: adaptive execution re-plans joins and partition counts at run
+# time and splits skewed join partitions; the state store keeps streaming state on local disk
+# (RocksDB) instead of executor memory.  Shuffle partitions and input split size are starting
+# points to size so that one task's share fits executor memory.
+CLUSTER_SETTINGS: dict[str, str] = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "recordweave") -> SparkSession:
     """A local session for trials and tests: AQE on, UTC, no web UI."""
     return (SparkSession.builder.master(f"local[{cores}]").appName(app)
