@@ -17,13 +17,15 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def recode(col: Column | str, mapping: Mapping, default=None) -> Column:
+def recode(col: Column | str, mapping: Mapping, default=None, numeric: bool = False) -> Column:
     """First equal key wins; no match gives ``default`` (NULL unless given).
 
     Keys compare exactly, so string codes are case-sensitive.  A ``None`` key
-    matches NULL, as a decode does.
+    matches NULL, as a decode does.  With ``numeric`` a text code is read as a
+    number first (spaces ignored, malformed text NULL) and compared with
+    numeric keys, so ' 2' and '2.0' both match 2.
     """
-    c = _col(col)
+    c = as_number(col) if numeric else _col(col)
     expr = None
     for key, value in mapping.items():
         cond = c.isNull() if key is None else (c == F.lit(key))

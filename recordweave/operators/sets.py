@@ -8,6 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def distinct_rows(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
+    """The distinct rows of ``df`` over ``cols`` (all columns when omitted), so later joins
+    cannot multiply rows.  Deduplication merges map-side before the shuffle."""
+    return (df.select(*cols) if cols else df).distinct()
+
+
 def union_distinct(dfs: Sequence[DataFrame]) -> DataFrame:
     """Union by column name with duplicates removed, once, after the union."""
     out = dfs[0]

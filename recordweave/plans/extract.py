@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordweave.config import DEFAULT_CONFIG, ExtractConfig
+from recordweave.operators.layout import apply_layout, with_constants, with_placeholders
 from recordweave.plans import parts, rules
 from recordweave.plans.layout import BLANK_FIELDS, CODED_FIELDS, DATA_FIELDS, FIELD_TYPES, LAYOUT, MINUS_ONE_FIELDS
 from recordweave.plans.members import attach, named_members
@@ -78,8 +79,15 @@ def layout_columns(cfg: ExtractConfig = DEFAULT_CONFIG) -> dict[str, Column]:
 
 def student_extract_of(t: SourceTables, cfg: ExtractConfig = DEFAULT_CONFIG) -> DataFrame:
     cols = layout_columns(cfg)
-    wide = person_row(t, cfg)
-    return wide.select(*[cols[name].cast(typ).alias(name) for name, typ in LAYOUT])
+    data = {n: c for n, c in cols.items() if n not in BLANK_FIELDS and n not in MINUS_ONE_FIELDS
+            and n not in ("FileSpecVers", "InstituteID", "Phone1Type", "Phone2Type")}
+    coded = person_row(t, cfg).select(*[c.alias(n) for n, c in data.items()])
+    coded = with_constants(coded, {"FileSpecVers": (cfg.file_spec_version, "int"),
+                                   "InstituteID": (cfg.institution_id, "int"),
+                                   "Phone1Type": (1, "int"), "Phone2Type": (1, "int")})
+    coded = with_placeholders(coded, BLANK_FIELDS)
+    coded = with_placeholders(coded, MINUS_ONE_FIELDS, -1, "int")
+    return apply_layout(coded, LAYOUT)
 
 
 def student_extract(spark: SparkSession, location: str) -> DataFrame:

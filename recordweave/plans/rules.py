@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from recordweave.config import DEFAULT_CONFIG, ExtractConfig
-from recordweave.functions.codes import after, as_number, classify, fill, present, recode
+from recordweave.functions.codes import after, classify, fill, present, recode
 
 # Race/ethnicity reporting categories: code and label, in the study's wording
 # (the Black label ends in a space in the original file layout).
@@ -73,8 +73,7 @@ def graduation_year() -> Column:
 
 def ethnicity(ethn: Column | str = "bio_ethn_cde") -> Column:
     """The ethnicity code read as a number: 2 gives 1 (Hispanic), 1 gives 0; else NULL."""
-    n = as_number(ethn)
-    return F.when(n == 2, 1).when(n == 1, 0).cast("int")
+    return recode(ethn, {2: 1, 1: 0}, numeric=True).cast("int")
 
 
 def race_flag(code: str) -> Column:
