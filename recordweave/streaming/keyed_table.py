@@ -10,6 +10,7 @@ values replace older ones (update) and new keys appear (insert).
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -37,17 +38,11 @@ class KeyedTable:
             f"{self.changes}/{BATCH_COLUMN}={batch_id}")
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The current table: the latest written row of every key."""
-        if not _exists(spark, self.changes):
+        """The current table: the latest written row of every key (empty before the first batch)."""
+        try:
+            rows = spark.read.parquet(self.changes)
+        except AnalysisException:  # no batch has been written yet
+
             return spark.createDataFrame([], self.schema)
-        rows = spark.read.parquet(self.changes)
         current = latest(rows, self.keys, [F.col(BATCH_COLUMN).desc()])
         return current.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
-
