@@ -48,6 +48,8 @@ class ExtractConfig:
     race_code_type: str = "RACE"
     # Upper bound on the rows of a code-book slice that may be broadcast.
     max_broadcast_rows: int = 1_000_000
+    # Cohorts up to this many rows are broadcast and pushed into every history scan.
+    max_pushed_cohort_rows: int = 1_000_000
     extra: dict = field(default_factory=dict)
 
 

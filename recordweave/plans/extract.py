@@ -17,7 +17,7 @@ from recordweave.config import DEFAULT_CONFIG, ExtractConfig
 from recordweave.operators.layout import apply_layout, with_constants, with_placeholders
 from recordweave.plans import parts, rules
 from recordweave.plans.layout import BLANK_FIELDS, CODED_FIELDS, DATA_FIELDS, FIELD_TYPES, LAYOUT, MINUS_ONE_FIELDS
-from recordweave.plans.members import attach, named_members
+from recordweave.plans.members import attach, cohort_tables, named_members
 from recordweave.sources.tables import SourceTables
 
 
@@ -92,7 +92,7 @@ def student_extract_of(t: SourceTables, cfg: ExtractConfig = DEFAULT_CONFIG) ->
 
 def student_extract(spark: SparkSession, location: str) -> DataFrame:
     """The 80-column study record: one coded row per current cohort member."""
-    return student_extract_of(SourceTables(spark, location))
+    return student_extract_of(cohort_tables(spark, location))
 
 
 def _problems(extract: DataFrame) -> DataFrame:
@@ -179,7 +179,7 @@ def extract_change_feed(spark: SparkSession, location: str,
     The earlier delivery is rebuilt from the same tables as they stood then
     (rows recorded later are left out), so the feed needs no stored copy.
     """
-    t = SourceTables(spark, location)
+    t = cohort_tables(spark, location)
     before = t.as_of(previous_delivery)
     return change_feed(student_extract_of(before), student_extract_of(t))
 

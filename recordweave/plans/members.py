@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordweave.config import DEFAULT_CONFIG, ExtractConfig
 from recordweave.operators.filters import current_rows, restrict
 from recordweave.operators.history import latest
 from recordweave.sources.tables import SourceTables
@@ -42,6 +43,31 @@ def named_members(t: SourceTables) -> DataFrame:
     return t.study_cohort.select("pidm", "study_id").join(names, "pidm")
 
 
+def cohort_scoped(t: SourceTables, max_rows: int) -> SourceTables:
+    """Restrict every person table to the study cohort early, when the cohort is small.
+
+    A small cohort (at most ``max_rows`` rows, checked by counting no more
+    than that) is broadcast and semi-joined to each history table as it is
+    scanned, so only cohort rows are shuffled and reduced.  A large cohort
+    leaves the tables as they are: the final left joins to the cohort
+    restrict the result anyway.
+    """
+    cohort = t.study_cohort.select("pidm")
+    if cohort.limit(max_rows + 1).count() > max_rows:
+        return t
+    return t.restricted(F.broadcast(cohort), PERSON_HISTORY_TABLES)
+
+
+# Tables whose rows are reduced per person before joining to the cohort.
+PERSON_HISTORY_TABLES = ("person_names", "person_bio", "visa_history", "account_charges", "student_terms",
+                         "school_history", "race_reports", "addresses", "phones", "emails")
+
+
+def cohort_tables(spark: SparkSession, location: str, cfg: ExtractConfig = DEFAULT_CONFIG) -> SourceTables:
+    """The source tables of ``location``, pushed down to the cohort when it is small."""
+    return cohort_scoped(SourceTables(spark, location), cfg.max_pushed_cohort_rows)
+
+
 def attach(members: DataFrame, *parts: DataFrame) -> DataFrame:
     """Left-join per-person parts (one row per pidm each) to the members."""
     out = members

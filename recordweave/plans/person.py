@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from recordweave.config import DEFAULT_CONFIG, ExtractConfig
 from recordweave.operators.history import latest
 from recordweave.plans import parts, rules
-from recordweave.plans.members import attach, cohort_members, current_names, named_members
+from recordweave.plans.members import attach, cohort_members, cohort_tables, current_names, named_members
 from recordweave.sources.tables import SourceTables
 
 
@@ -31,7 +31,7 @@ def student_identity_of(t: SourceTables) -> DataFrame:
 
 def student_identity(spark: SparkSession, location: str) -> DataFrame:
     """Study ID (as stored, leading zeros kept), internal ID, current name, suffix and SSN."""
-    return student_identity_of(SourceTables(spark, location))
+    return student_identity_of(cohort_tables(spark, location))
 
 
 def demographics_of(t: SourceTables) -> DataFrame:
@@ -46,7 +46,7 @@ def demographics_of(t: SourceTables) -> DataFrame:
 
 def demographics(spark: SparkSession, location: str) -> DataFrame:
     """Birth month, day and year; sex and marital status in the study's codes (-1 when unknown)."""
-    return demographics_of(SourceTables(spark, location))
+    return demographics_of(cohort_tables(spark, location))
 
 
 def citizenship_status_of(t: SourceTables, cfg: ExtractConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -57,7 +57,7 @@ def citizenship_status_of(t: SourceTables, cfg: ExtractConfig = DEFAULT_CONFIG)
 
 def citizenship_status(spark: SparkSession, location: str) -> DataFrame:
     """Citizenship code, overridden by a valid permanent-resident visa on the latest visa row."""
-    return citizenship_status_of(SourceTables(spark, location))
+    return citizenship_status_of(cohort_tables(spark, location))
 
 
 def veteran_status_of(t: SourceTables, cfg: ExtractConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -67,7 +67,7 @@ def veteran_status_of(t: SourceTables, cfg: ExtractConfig = DEFAULT_CONFIG) -> D
 
 def veteran_status(spark: SparkSession, location: str) -> DataFrame:
     """1 with any of: a positive exemption charge, a veteran certification code, the veteran attribute."""
-    return veteran_status_of(SourceTables(spark, location))
+    return veteran_status_of(cohort_tables(spark, location))
 
 
 def high_school_type_of(t: SourceTables, cfg: ExtractConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -79,7 +79,7 @@ def high_school_type_of(t: SourceTables, cfg: ExtractConfig = DEFAULT_CONFIG) ->
 
 def high_school_type(spark: SparkSession, location: str) -> DataFrame:
     """High-school completion code and graduation year from the latest high-school record."""
-    return high_school_type_of(SourceTables(spark, location))
+    return high_school_type_of(cohort_tables(spark, location))
 
 
 def ethnicity_code_of(t: SourceTables) -> DataFrame:
@@ -89,7 +89,7 @@ def ethnicity_code_of(t: SourceTables) -> DataFrame:
 
 def ethnicity_code(spark: SparkSession, location: str) -> DataFrame:
     """Hispanic ethnicity: 1 Hispanic, 0 not, NULL when unknown."""
-    return ethnicity_code_of(SourceTables(spark, location))
+    return ethnicity_code_of(cohort_tables(spark, location))
 
 
 def race_flags_of(t: SourceTables, cfg: ExtractConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -100,7 +100,7 @@ def race_flags_of(t: SourceTables, cfg: ExtractConfig = DEFAULT_CONFIG) -> DataF
 
 def race_flags(spark: SparkSession, location: str) -> DataFrame:
     """Five race flags, 1 for a reported and described race of a member with demographics, else NULL."""
-    return race_flags_of(SourceTables(spark, location))
+    return race_flags_of(cohort_tables(spark, location))
 
 
 def race_ethnicity_category_of(t: SourceTables, cfg: ExtractConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -113,12 +113,12 @@ def race_ethnicity_category_of(t: SourceTables, cfg: ExtractConfig = DEFAULT_CON
 
 def race_ethnicity_category(spark: SparkSession, location: str) -> DataFrame:
     """One federal race/ethnicity reporting category and a gender label per member."""
-    return race_ethnicity_category_of(SourceTables(spark, location))
+    return race_ethnicity_category_of(cohort_tables(spark, location))
 
 
 def race_ethnicity_headcount(spark: SparkSession, location: str) -> DataFrame:
     """Members per reporting category and gender label (NULL a value of its own)."""
-    cat = race_ethnicity_category_of(SourceTables(spark, location))
+    cat = race_ethnicity_category_of(cohort_tables(spark, location))
     counts = cat.groupBy("category_code", "gender_label").agg(F.count(F.lit(1)).alias("members"))
     return counts.select("category_code", "gender_label",
                          rules.category_label().alias("category_label"), "members")
@@ -138,13 +138,13 @@ MAILING_ADDRESS_FIELDS = {"line1": "MailLine1", "line2": "MailLine2", "city": "M
 
 def permanent_address(spark: SparkSession, location: str) -> DataFrame:
     """Latest permanent address (highest sequence), lines 2 and 3 joined, values as stored."""
-    return _address_job(SourceTables(spark, location), DEFAULT_CONFIG.permanent_address_kind,
+    return _address_job(cohort_tables(spark, location), DEFAULT_CONFIG.permanent_address_kind,
                         PERMANENT_ADDRESS_FIELDS)
 
 
 def mailing_address(spark: SparkSession, location: str) -> DataFrame:
     """Latest mailing address (highest sequence), lines 2 and 3 joined, values as stored."""
-    return _address_job(SourceTables(spark, location), DEFAULT_CONFIG.mailing_address_kind,
+    return _address_job(cohort_tables(spark, location), DEFAULT_CONFIG.mailing_address_kind,
                         MAILING_ADDRESS_FIELDS)
 
 
@@ -156,7 +156,7 @@ def state_residency_of(t: SourceTables, cfg: ExtractConfig = DEFAULT_CONFIG) ->
 
 def state_residency(spark: SparkSession, location: str) -> DataFrame:
     """Residency from the latest term-effective record: 1 in-state, 0 out, -1 missing, -99 unexpected."""
-    return state_residency_of(SourceTables(spark, location))
+    return state_residency_of(cohort_tables(spark, location))
 
 
 def _phone_job(t: SourceTables, kind: str, number: str, typ: str) -> DataFrame:
@@ -167,26 +167,26 @@ def _phone_job(t: SourceTables, kind: str, number: str, typ: str) -> DataFrame:
 
 def local_phone(spark: SparkSession, location: str) -> DataFrame:
     """Latest listed local phone, area and number joined as stored; type always 1."""
-    return _phone_job(SourceTables(spark, location), DEFAULT_CONFIG.local_phone_kind,
+    return _phone_job(cohort_tables(spark, location), DEFAULT_CONFIG.local_phone_kind,
                       "Phone1Number", "Phone1Type")
 
 
 def permanent_phone(spark: SparkSession, location: str) -> DataFrame:
     """Latest listed permanent phone, area and number joined as stored; type always 1."""
-    return _phone_job(SourceTables(spark, location), DEFAULT_CONFIG.permanent_phone_kind,
+    return _phone_job(cohort_tables(spark, location), DEFAULT_CONFIG.permanent_phone_kind,
                       "Phone2Number", "Phone2Type")
 
 
 def campus_email(spark: SparkSession, location: str) -> DataFrame:
     """Latest active campus-domain address, lower-cased and untrimmed."""
-    t = SourceTables(spark, location)
+    t = cohort_tables(spark, location)
     wide = attach(cohort_members(t), parts.campus_email_part(t))
     return wide.select(F.col("pidm").alias("StudentID"), F.col("campus_email").alias("CAMPUSEMAILADDRESS"))
 
 
 def preferred_email(spark: SparkSession, location: str) -> DataFrame:
     """Latest active preferred address, lower-cased; NULL without one, with no fallback."""
-    t = SourceTables(spark, location)
+    t = cohort_tables(spark, location)
     wide = attach(cohort_members(t), parts.preferred_email_part(t))
     return wide.select(F.col("pidm").alias("StudentID"),
                        F.col("preferred_email").alias("PreferredEmailAddress"))
@@ -194,7 +194,7 @@ def preferred_email(spark: SparkSession, location: str) -> DataFrame:
 
 def contact_completeness(spark: SparkSession, location: str) -> DataFrame:
     """Which of the six contact fields each member lacks, and how many."""
-    t = SourceTables(spark, location)
+    t = cohort_tables(spark, location)
     cfg = DEFAULT_CONFIG
     wide = attach(cohort_members(t), *parts.contact_parts(t, cfg))
     flags = {
@@ -215,7 +215,7 @@ def previous_last_name(spark: SparkSession, location: str) -> DataFrame:
 
     A source for the maiden-name field, which the extract leaves blank.
     """
-    t = SourceTables(spark, location)
+    t = cohort_tables(spark, location)
     key = lambda c: F.lower(F.trim(c))
     current = current_names(t).select("pidm", key(F.col("last_name")).alias("current_key"))
     members = cohort_members(t).select("pidm").join(current, "pidm")
@@ -228,7 +228,7 @@ def previous_last_name(spark: SparkSession, location: str) -> DataFrame:
 
 def missing_graduation_year(spark: SparkSession, location: str) -> DataFrame:
     """Members whose latest high-school record exists but has no graduation date."""
-    t = SourceTables(spark, location)
+    t = cohort_tables(spark, location)
     wide = cohort_members(t).join(parts.latest_school(t), "pidm")
     return (wide.filter(F.col("hs_graduation_date").isNull())
             .select(F.col("pidm").alias("StudentID"), F.col("hs_sbgi_code").alias("sbgi_code"),
@@ -238,7 +238,7 @@ def missing_graduation_year(spark: SparkSession, location: str) -> DataFrame:
 
 def cohort_coverage(spark: SparkSession, location: str) -> DataFrame:
     """For each study cohort row: is there a current name, a demographics row and a study ID."""
-    t = SourceTables(spark, location)
+    t = cohort_tables(spark, location)
     named = (t.person_names.filter(F.col("change_ind").isNull()).select("pidm").distinct()
              .withColumn("has_current_name", F.lit(True)))
     bio = t.person_bio.select("pidm").distinct().withColumn("has_bio", F.lit(True))

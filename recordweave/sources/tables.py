@@ -80,5 +80,17 @@ class SourceTables:
         return SourceTables(self.spark, None, frames)
 
 
+    def restricted(self, keys: DataFrame, names: tuple[str, ...]) -> "SourceTables":
+        """The tables ``names`` kept to rows whose pidm is in ``keys``; others unchanged.
+
+        ``keys`` should be small and broadcast: the semi join then filters
+        each table as it is scanned, before any shuffle.
+        """
+        frames = {n: self[n] for n in SCHEMAS if n not in names}
+        for n in names:
+            frames[n] = self[n].join(keys, "pidm", "left_semi")
+        return SourceTables(self.spark, None, frames)
+
+
 def tables(spark: SparkSession, location: str) -> SourceTables:
     return SourceTables(spark, location)

@@ -22,3 +22,16 @@ def test_charge_filters_are_pushed_to_the_scan(spark, sf0001):
     plan = plan_of(df)
     assert "PushedFilters: [IsNotNull(detail_code), IsNotNull(amount), EqualTo(detail_code,EX21)" in plan \
         or "EqualTo(detail_code,EX21)" in plan
+
+
+def test_small_cohort_is_pushed_into_history_scans(spark, sf0001):
+    df = student_extract(spark, sf0001)
+    plan = plan_of(df)
+    assert plan.count("LeftSemi") >= 10
+    assert "BroadcastHashJoin" in plan
+
+
+def test_large_cohort_is_not_broadcast(spark, sf0001):
+    from recordweave.plans.members import cohort_scoped
+    t = SourceTables(spark, sf0001)
+    assert cohort_scoped(t, max_rows=5) is t
