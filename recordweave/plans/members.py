@@ -43,17 +43,19 @@ def named_members(t: SourceTables) -> DataFrame:
     return t.study_cohort.select("pidm", "study_id").join(names, "pidm")
 
 
-def cohort_scoped(t: SourceTables, max_rows: int) -> SourceTables:
+def cohort_scoped(t: SourceTables, max_rows: int, max_fraction: float = 0.25) -> SourceTables:
     """Restrict every person table to the study cohort early, when the cohort is small.
 
-    A small cohort (at most ``max_rows`` rows, checked by counting no more
-    than that) is broadcast and semi-joined to each history table as it is
-    scanned, so only cohort rows are shuffled and reduced.  A large cohort
-    leaves the tables as they are: the final left joins to the cohort
+    A cohort of at most ``max_rows`` rows (checked by counting no more than
+    that) that is also at most ``max_fraction`` of the name rows is broadcast
+    and semi-joined to each history table as it is scanned, so only cohort
+    rows are shuffled and reduced.  Otherwise the tables are left as they are:
+    filtering would save little, and the final left joins to the cohort
     restrict the result anyway.
     """
     cohort = t.study_cohort.select("pidm")
-    if cohort.limit(max_rows + 1).count() > max_rows:
+    n = cohort.limit(max_rows + 1).count()
+    if n > max_rows or n > max_fraction * t.person_names.count():
         return t
     return t.restricted(F.broadcast(cohort), PERSON_HISTORY_TABLES)
 

@@ -3,6 +3,7 @@
 from recordweave.plans.extract import student_extract
 from recordweave.plans.parts import veteran_evidence
 from recordweave.sources.tables import SourceTables
+from tests.oracle import rows_of_spark
 
 
 def plan_of(df):
@@ -25,13 +26,19 @@ def test_charge_filters_are_pushed_to_the_scan(spark, sf0001):
 
 
 def test_small_cohort_is_pushed_into_history_scans(spark, sf0001):
-    df = student_extract(spark, sf0001)
-    plan = plan_of(df)
+    from recordweave.plans.extract import student_extract_of
+    from recordweave.plans.members import cohort_scoped
+    t = SourceTables(spark, sf0001)
+    scoped = cohort_scoped(t, max_rows=1000, max_fraction=1.0)
+    assert scoped is not t
+    plan = plan_of(student_extract_of(scoped))
     assert plan.count("LeftSemi") >= 10
     assert "BroadcastHashJoin" in plan
+    assert rows_of_spark(student_extract_of(scoped)) == rows_of_spark(student_extract_of(t))
 
 
 def test_large_cohort_is_not_broadcast(spark, sf0001):
     from recordweave.plans.members import cohort_scoped
     t = SourceTables(spark, sf0001)
     assert cohort_scoped(t, max_rows=5) is t
+    assert cohort_scoped(t, max_rows=10**6, max_fraction=0.01) is t
