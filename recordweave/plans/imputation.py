@@ -60,7 +60,7 @@ def graduation_features(t: SourceTables) -> DataFrame:
     )
 
 
-def graduation_pipeline(seed: int = 7) -> Pipeline:
+def graduation_estimator(seed: int = 7) -> Pipeline:
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL],
                             outputCols=[f"{c}_oh" for c in CATEGORICAL], handleInvalid="keep")
@@ -72,7 +72,7 @@ def graduation_pipeline(seed: int = 7) -> Pipeline:
 
 
 def fit_graduation_model(labelled: DataFrame, seed: int = 7) -> PipelineModel:
-    return graduation_pipeline(seed).fit(labelled)
+    return graduation_estimator(seed).fit(labelled)
 
 
 def predict_graduation_year(model: PipelineModel, features: DataFrame) -> DataFrame:

@@ -1,4 +1,5 @@
 """Rule boundaries of the student extract, one hand-built person per case."""
+# All people, addresses, phones and e-mail addresses below are made up for these tests.
 
 import datetime as dt
 from decimal import Decimal
