@@ -71,3 +71,11 @@ def approx_top_email_domains(spark: SparkSession, location: str, k: int = TOP_DO
     counts = t.emails.select(email_domain().alias("domain")).groupBy("domain").agg(
         F.count(F.lit(1)).cast("double").alias("est_rows"))
     return counts.orderBy(F.col("est_rows").desc(), F.col("domain").asc_nulls_last()).limit(k)
+
+
+# SQL (DuckDB dialect) stating what approx_top_email_domains returns: exact counts, top 20.
+APPROX_TOP_EMAIL_DOMAINS_SQL = r"""SELECT domain, CAST(count(*) AS DOUBLE) AS est_rows FROM (
+  SELECT CASE WHEN position('@' IN email_address) > 0
+    THEN lower(regexp_replace(string_split(email_address, '@')[-1], '^\s+|\s+$', '', 'g')) END AS domain
+  FROM emails)
+GROUP BY domain ORDER BY est_rows DESC, domain ASC NULLS LAST LIMIT 20"""

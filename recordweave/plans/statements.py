@@ -6,7 +6,7 @@ are estimates, learned or written to storage have no statement here.
 
 from __future__ import annotations
 
-from recordweave.plans import extract, history, links, person, quality
+from recordweave.plans import estimates, extract, history, links, person, quality
 from recordweave.sources import ingest
 from recordweave.streaming import jobs as streams
 
@@ -66,6 +66,7 @@ STATEMENTS: dict[str, str] = {
     "veteran_flag_stream": streams.VETERAN_FLAG_STREAM_SQL,
     "daily_charge_totals_stream": streams.DAILY_CHARGE_TOTALS_STREAM_SQL,
     "source_ingest": ingest.SOURCE_INGEST_SQL,
+    "approx_top_email_domains": estimates.APPROX_TOP_EMAIL_DOMAINS_SQL,
 }
 
 JOBS = {
@@ -124,4 +125,5 @@ JOBS = {
     "veteran_flag_stream": streams.veteran_flag_stream,
     "daily_charge_totals_stream": streams.daily_charge_totals_stream,
     "source_ingest": ingest.source_ingest,
+    "approx_top_email_domains": estimates.approx_top_email_domains,
 }
