@@ -16,10 +16,6 @@ from recordweave.plans.members import attach, cohort_members, cohort_tables, cur
 from recordweave.sources.tables import SourceTables
 
 
-def _student(df: DataFrame) -> DataFrame:
-    return df.withColumnRenamed("pidm", "StudentID")
-
-
 def student_identity_of(t: SourceTables) -> DataFrame:
     wide = attach(named_members(t), parts.bio_record(t))
     return wide.select(

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from recordweave.config import DEFAULT_CONFIG
 from recordweave.functions.codes import as_number, strip_space
 from recordweave.operators.joins import bounded_broadcast
+from recordweave.operators.sets import distinct_rows
 from recordweave.plans import parts
 from recordweave.session import run_folder
 from recordweave.sources.schemas import PERSON_TABLES
@@ -23,7 +24,7 @@ CFG = DEFAULT_CONFIG
 def unexpected_source_codes(spark: SparkSession, location: str) -> DataFrame:
     """Raw code values that the extract rules do not name, with row and person counts."""
     t = SourceTables(spark, location)
-    bio = t.person_bio.distinct()
+    bio = distinct_rows(t.person_bio)
     n = as_number("ethn_cde")
     checks = [
         (bio, "person_bio.sex", "sex", ~F.coalesce(F.col("sex").isin("M", "F"), F.lit(False))),
@@ -80,7 +81,7 @@ def source_key_check(spark: SparkSession, location: str) -> DataFrame:
     checks = [
         _violations("current_name", t.person_names.filter(F.col("change_ind").isNull())
                     .groupBy("pidm").agg(one.alias("n")), "n", "n"),
-        _violations("bio", t.person_bio.distinct().groupBy("pidm").agg(one.alias("n")), "n", "n"),
+        _violations("bio", distinct_rows(t.person_bio).groupBy("pidm").agg(one.alias("n")), "n", "n"),
         _violations("race_code", t.code_book.filter(F.col("code_type") == CFG.race_code_type)
                     .groupBy("code").agg(one.alias("n")), "n", "n"),
         _violations("school_code", t.code_book.filter(F.col("code_type") == CFG.school_code_type)

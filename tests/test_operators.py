@@ -9,7 +9,7 @@ from recordweave.functions.codes import (after, as_number, classify, concat_pres
 from recordweave.operators.filters import current_rows, restrict, where_code, where_suffix
 from recordweave.operators.history import latest, latest_by_kind
 from recordweave.operators.joins import bounded_broadcast, flatten, lookup
-from recordweave.operators.sets import flag_any, union_distinct
+from recordweave.operators.sets import distinct_rows, flag_any, union_distinct
 
 
 def one_col(spark, values, typ="string"):
@@ -91,6 +91,7 @@ def test_flatten_union_flag(spark):
     a = spark.createDataFrame([(1,), (1,)], "pidm long")
     b = spark.createDataFrame([(2,)], "pidm long")
     assert union_distinct([a, b]).count() == 2
+    assert distinct_rows(a).count() == 1 and distinct_rows(df, ["pidm"]).count() == 2
     base = spark.createDataFrame([(1,), (3,)], "pidm long")
     assert sorted(tuple(r) for r in flag_any(base, "pidm", [a, b], "f").collect()) == [(1, 1), (3, 0)]
 
