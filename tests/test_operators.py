@@ -136,3 +136,11 @@ def test_ordered_groups_when_groups_align_with_batches(spark):
     want = df.select("*", F.row_number().over(w).alias("rn"), F.count(F.lit(1)).over(Window.partitionBy("g"))
                      .alias("group_rows"), F.lag("v").over(w).alias("prev_v"), (F.row_number().over(w) > 1).alias("has_prev"))
     assert got == sorted(map(tuple, want.collect()))
+
+
+def test_catalog_lists_every_job():
+    from recordweave.catalog import JOBS
+    from recordweave.plans.statements import JOBS as STATED
+    assert len(JOBS) == 63
+    assert set(STATED) <= set(JOBS)
+    assert all(JOBS[name] is fn for name, fn in STATED.items())
