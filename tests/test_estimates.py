@@ -1,6 +1,5 @@
 """Estimates stay within their stated error of the exact answers."""
 
-
 from recordweave.plans import estimates
 from tests.oracle import duck_connection
 
