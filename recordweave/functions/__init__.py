@@ -7,6 +7,7 @@ from recordweave.functions.codes import (
     concat_present,
     count_present,
     date_parts,
+    epoch_micros,
     fill,
     lower_text,
     present,
@@ -16,5 +17,5 @@ from recordweave.functions.codes import (
 
 __all__ = [
     "after", "as_number", "classify", "concat_present", "count_present", "date_parts",
-    "fill", "lower_text", "present", "recode", "strip_space",
+    "epoch_micros", "fill", "lower_text", "present", "recode", "strip_space",
 ]
