@@ -110,18 +110,25 @@ def _problems(extract: DataFrame) -> DataFrame:
 
 
 def extract_audit_of(extract: DataFrame) -> DataFrame:
-    """Per data field: members, NULLs, -1s and -99s (text fields count 0 sentinels)."""
-    long = _problems(extract)
-    counts = long.groupBy("field").agg(
-        F.count(F.lit(1)).alias("members"),
-        F.count_if(F.col("problem") == "null").alias("nulls"),
-        F.count_if(F.col("problem") == "-1").alias("minus_one"),
-        F.count_if(F.col("problem") == "-99").alias("minus_99"))
-    spark = extract.sparkSession
-    fields = spark.createDataFrame([(f,) for f in DATA_FIELDS], "field string")
-    return (fields.join(F.broadcast(counts), "field", "left")
-            .select("field", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-                               for c in ("members", "nulls", "minus_one", "minus_99")]))
+    """Per data field: members, NULLs, -1s and -99s (text fields count 0 sentinels).
+
+    One global aggregate of conditional counts -- each task contributes a
+    single partial row -- and then the one result row is turned into one row
+    per field.
+    """
+    aggs = [F.count(F.lit(1)).alias("members")]
+    for i, f in enumerate(DATA_FIELDS):
+        c = F.col(f)
+        numeric = FIELD_TYPES[f] in ("int", "bigint")
+        aggs += [F.count_if(c.isNull()).alias(f"n{i}"),
+                 (F.count_if(c == -1) if numeric else F.lit(0).cast("bigint")).alias(f"m{i}"),
+                 (F.count_if(c == -99) if numeric else F.lit(0).cast("bigint")).alias(f"s{i}")]
+    totals = extract.agg(*aggs)
+    rows = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f"n{i}").alias("nulls"),
+                              F.col(f"m{i}").alias("minus_one"), F.col(f"s{i}").alias("minus_99"))
+                     for i, f in enumerate(DATA_FIELDS)])
+    return (totals.select("members", F.explode(rows).alias("r"))
+            .select("r.field", "members", "r.nulls", "r.minus_one", "r.minus_99"))
 
 
 def extract_audit(spark: SparkSession, location: str) -> DataFrame:
