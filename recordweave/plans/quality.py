@@ -6,6 +6,8 @@ None restricts to the cohort; they describe the sources as a whole.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from recordweave.operators.joins import bounded_broadcast
 from recordweave.operators.sets import distinct_rows
 from recordweave.plans import parts
 from recordweave.session import run_folder
-from recordweave.sources.schemas import PERSON_TABLES
+from recordweave.sources.schemas import PERSON_TABLES, SCHEMAS
 from recordweave.sources.tables import SourceTables
 
 CFG = DEFAULT_CONFIG
@@ -102,24 +104,31 @@ def orphan_rows(t: SourceTables, table: str) -> DataFrame:
     return t[table].join(known, "pidm", "left_anti")
 
 
-def orphan_history_rows(spark: SparkSession, location: str, quarantine: str | None = None) -> DataFrame:
+def orphan_history_rows(spark: SparkSession, location: str, quarantine: str | None = None,
+                        parallel: int = 4) -> DataFrame:
     """Set aside rows whose pidm has no name record, and count them per table.
 
     The orphan rows of each table are written unchanged to
     ``<quarantine>/<table>`` (by default a new folder under the shared
-    checkpoint folder); the counts are read back from what was written.
+    checkpoint folder), several tables at once; the counts are read back from
+    what was written.
     """
     t = SourceTables(spark, location)
     target = quarantine or run_folder(spark, "quarantine")
-    counts = None
-    for table in PERSON_TABLES:
+
+    def quarantine_table(table: str) -> DataFrame:
         path = f"{target}/{table}"
         orphan_rows(t, table).write.mode("overwrite").parquet(path)
-        written = spark.read.parquet(path).agg(
+        return spark.read.schema(SCHEMAS[table]).parquet(path).agg(
             F.lit(table).alias("table_name"), F.count(F.lit(1)).alias("orphan_rows"),
             F.count_distinct("pidm").alias("orphan_pidms"))
-        counts = written if counts is None else counts.unionByName(written)
-    return counts
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        counts = list(pool.map(quarantine_table, PERSON_TABLES))
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out
 
 
 DIGITS_3 = r"^[0-9]{3}\z"
