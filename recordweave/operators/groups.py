@@ -51,6 +51,12 @@ def _small_star(e: DataFrame) -> DataFrame:
     return _undirected(out)
 
 
+def _differs(a: DataFrame, b: DataFrame) -> bool:
+    """Whether two distinct edge sets differ, from one full outer join on the edge."""
+    j = a.withColumn("__a", F.lit(True)).join(b.withColumn("__b", F.lit(True)), ["src", "dst"], "full_outer")
+    return j.filter(F.col("__a").isNull() | F.col("__b").isNull()).limit(1).count() > 0
+
+
 def connected_groups(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Connected components of an undirected graph given as ``src``/``dst`` long columns.
 
@@ -65,9 +71,9 @@ def connected_groups(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     e = cut_lineage(_undirected(edges))
     for _ in range(max_rounds):
         nxt = cut_lineage(_small_star(_large_star(e)))
-        changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
+        changed = _differs(e, nxt)
         e = nxt
-        if changed == 0:
+        if not changed:
             break
     else:
         raise RuntimeError(f"connected groups did not converge in {max_rounds} rounds")
