@@ -1,14 +1,21 @@
 """Estimates stay within their stated error of the exact answers."""
 
+import pytest
+
 from recordweave.plans import estimates
 from tests.oracle import duck_connection
 
 AGE = ("(epoch_us(TIMESTAMP '2017-01-01') - epoch_us(b.birth_date)) / 86400000000.0 / 365.25")
 
 
-def test_headcount_by_term(spark, sf001):
-    got = {r["term_code"]: r for r in estimates.approx_headcount_by_term(spark, sf001).collect()}
-    con = duck_connection(sf001)
+@pytest.fixture(params=["sf001", "odd"])
+def tables_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+def test_headcount_by_term(spark, tables_dir):
+    got = {r["term_code"]: r for r in estimates.approx_headcount_by_term(spark, tables_dir).collect()}
+    con = duck_connection(tables_dir)
     want = con.execute("SELECT term_code, count(DISTINCT (pidm, tran_number)), count(DISTINCT pidm) "
                        "FROM account_charges GROUP BY 1").fetchall()
     assert set(got) == {w[0] for w in want}
@@ -17,9 +24,9 @@ def test_headcount_by_term(spark, sf001):
         assert abs(got[term]["persons"] - persons) <= 0.05 * persons
 
 
-def test_age_quantiles(spark, sf001):
-    got = {r["levl_code"]: r for r in estimates.approx_age_quantiles(spark, sf001).collect()}
-    con = duck_connection(sf001)
+def test_age_quantiles(spark, tables_dir):
+    got = {r["levl_code"]: r for r in estimates.approx_age_quantiles(spark, tables_dir).collect()}
+    con = duck_connection(tables_dir)
     ages = con.execute(f"""
       WITH lvl AS (SELECT pidm, levl_code FROM (SELECT *, row_number() OVER (PARTITION BY pidm
                      ORDER BY term_code_eff DESC) rn FROM student_terms) WHERE rn = 1),
@@ -36,9 +43,9 @@ def test_age_quantiles(spark, sf001):
             assert min(abs(r - q * n) for r in ranks) <= max(0.01 * n, 1)
 
 
-def test_top_email_domains(spark, sf001):
-    got = {r["domain"]: r["est_rows"] for r in estimates.approx_top_email_domains(spark, sf001).collect()}
-    con = duck_connection(sf001)
+def test_top_email_domains(spark, tables_dir):
+    got = {r["domain"]: r["est_rows"] for r in estimates.approx_top_email_domains(spark, tables_dir).collect()}
+    con = duck_connection(tables_dir)
     from recordweave.plans.quality import EMAIL_DOMAIN_SQL
     counts = dict(con.execute(f"SELECT {EMAIL_DOMAIN_SQL} AS d, count(*) FROM emails GROUP BY d").fetchall())
     ranked = sorted(counts.values(), reverse=True)
