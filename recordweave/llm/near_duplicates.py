@@ -9,8 +9,8 @@ cost model expects to be cheaper.  Sets that share an index entry are verified
 on their full shingle sets.
 
 Copies and groups cost linear work: equal sets are one node, the members of an
-entry are first compared with one of them, and later phases compare only sets
-that are not yet connected.
+entry are first compared with one of them, its pivot, and then only sets around
+a pivot that are not yet connected are compared with each other.
 """
 
 from __future__ import annotations
@@ -33,8 +33,8 @@ from recordweave.session import cut_lineage
 BROADCAST_ROWS = 1_000_000
 # Chance that a shingle of one document also stands in a given other one, for the cost model only.
 SHARED_RATE = 0.02
-# After the first phase, pivots are sets whose hash is divisible by these; the last phase takes all.
-PIVOT_STEPS = (16, 1)
+# Sets around one pivot are compared in blocks of at most about so many sets and bytes of shingles.
+BLOCK_SETS, BLOCK_BYTES = 1000, 32_000_000
 
 
 class Band(NamedTuple):
@@ -154,6 +154,59 @@ def _similar(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").filter(near).filter(linked("of_a", "of_b")).select("a", "b")
 
 
+def _groups(links: DataFrame) -> DataFrame:
+    """``set_id, component`` of every linked set."""
+    edges = links.select(F.col("b").alias("src"), F.col("a").alias("dst"))
+    return connected_groups(edges).withColumnRenamed("node", "set_id")
+
+
+def links_within(sets: list[np.ndarray], components: list[int], percent: int) -> list[tuple[int, int]]:
+    """Places of similar sets that connect different components, each connection named once."""
+    sizes = np.fromiter(map(len, sets), np.int64, len(sets))
+    values, codes = np.unique(np.concatenate(sets), return_inverse=True)
+    owners = np.repeat(np.arange(len(sets)), sizes)
+    by_value = np.argsort(codes, kind="stable")
+    holders, starts = owners[by_value], np.searchsorted(codes[by_value], np.arange(len(values) + 1))
+    labels, found = np.array(components), []
+    ends = np.cumsum(sizes)
+    for i in range(len(sets)):
+        shared = [holders[starts[c]:starts[c + 1]] for c in codes[ends[i] - sizes[i]:ends[i]]]
+        common = np.bincount(np.concatenate(shared), minlength=len(sets))
+        similar = 100 * common >= percent * (sizes + sizes[i] - common)
+        for j in np.flatnonzero(similar & (labels != labels[i])):
+            if labels[j] != labels[i]:
+                found.append((i, int(j)))
+                labels[labels == labels[j]] = labels[i]
+    return found
+
+
+def _links_around_pivots(pairs: DataFrame, groups: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """Links between sets that share a pivot but are not connected, as ``a, b``.
+
+    Only connections come out, at most one for each set, never all pairs.  A
+    pivot with many sets is split: each set goes to one block and meets every
+    other block in a task of its own.
+    """
+    around = pairs.withColumnRenamed("b", "set_id").join(groups, "set_id", "left") \
+        .withColumn("component", F.coalesce("component", "set_id"))
+    around = around.join(full.select("set_id", F.length("shingles").alias("bytes")), "set_id")
+    unfinished = around.groupBy("a").agg(
+        F.min("component").alias("first"), F.max("component").alias("last"),
+        F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_SETS, F.sum("bytes") / BLOCK_BYTES)).alias("blocks"),
+    ).filter(F.col("first") < F.col("last")).select("a", "blocks")
+    own = F.pmod(F.xxhash64("set_id"), F.col("blocks"))
+    met = (around.join(unfinished, "a").withColumn("own", own)
+           .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+           .select("a", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "set_id", "component"))
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        ids = rows["set_id"].tolist()
+        found = links_within([np.frombuffer(x, np.uint64) for x in rows["shingles"]], rows["component"].tolist(), percent)
+        return pd.DataFrame([(ids[i], ids[j]) for i, j in found], columns=["a", "b"], dtype="int64")
+
+    return met.join(full, "set_id").groupBy("a", "x", "y").applyInPandas(compare, "a long, b long")
+
+
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents linked, directly or through others, by similar shingle sets.
 
@@ -175,31 +228,19 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     wanted = members.select("set_id").distinct().join(sets, "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     full = cut_lineage(_full_sets(docs, _checked(wanted.select("doc_id")), words))
 
-    # First every set against the smallest set id of each of its entries.
-    pairs = members.filter(F.col("pivot") < F.col("set_id")).select(F.col("pivot").alias("a"), F.col("set_id").alias("b")).distinct()
-    groups = connected_groups(_similar(pairs, full, percent).select(F.col("b").alias("src"), F.col("a").alias("dst")))
-    members = members.select("entry", "set_id")
-    for step in PIVOT_STEPS:
-        # Entries whose sets are all connected are done; the others compare across groups only.
-        placed = members.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left") \
-            .withColumn("component", F.coalesce("component", "set_id"))
-        open_entries = placed.groupBy("entry").agg(F.min("component").alias("x"), F.max("component").alias("y")) \
-            .filter(F.col("x") < F.col("y")).select("entry")
-        placed = cut_lineage(placed.join(open_entries, "entry", "left_semi"))
-        members = placed.select("entry", "set_id")
-        pivots = placed.filter(F.pmod(F.xxhash64("set_id"), F.lit(step)) == 0).select(
-            "entry", F.col("set_id").alias("pivot"), F.col("component").alias("other"))
-        pairs = (placed.join(pivots, "entry").filter(F.col("component") != F.col("other"))
-                 .select(F.least("pivot", "set_id").alias("a"), F.greatest("pivot", "set_id").alias("b")).distinct())
-        links = cut_lineage(_similar(pairs, full, percent).select(F.col("b").alias("src"), F.col("a").alias("dst")))
-        if links.isEmpty():
-            continue
-        stars = groups.filter(F.col("node") != F.col("component")).select(F.col("node").alias("src"), F.col("component").alias("dst"))
-        groups = connected_groups(links.unionByName(stars))
+    # First every set against the smallest set id of each of its entries: equal or slightly edited
+    # copies in any number are connected by as many links as there are copies.
+    pairs = cut_lineage(members.filter(F.col("pivot") < F.col("set_id"))
+                        .select(F.col("pivot").alias("a"), F.col("set_id").alias("b")).distinct())
+    links = cut_lineage(_similar(pairs, full, percent))
+    groups = _groups(links)
+    # Then the sets that share a pivot, where they are not all connected yet.
+    links = links.unionByName(_links_around_pivots(pairs, groups, full, percent))
+    groups = _groups(links)
 
     # A group is named by its smallest document, found over the sets it holds.
     smallest = sets.filter(F.col("set_id").isNotNull()).groupBy("set_id").agg(F.min("doc_id").alias("first"))
-    named = smallest.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left") \
+    named = smallest.join(groups, "set_id", "left") \
         .withColumn("component", F.coalesce("component", "set_id"))
     names = named.groupBy("component").agg(F.min("first").alias("component_id"))
     of_set = named.select("set_id", "component").join(names, "component").select("set_id", "component_id")
