@@ -126,8 +126,10 @@ def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     """
     @F.pandas_udf("lang_pred string, score double")
     def predict(texts: pd.Series) -> pd.DataFrame:
-        names, scores = model.predict(texts)
-        return pd.DataFrame({"lang_pred": names, "score": scores})
+        # A few hundred profiles at a time keep the matrices small.
+        parts = [pd.DataFrame(dict(zip(("lang_pred", "score"), model.predict(texts[i:i + 500]))))
+                 for i in range(0, len(texts), 500)]
+        return pd.concat(parts, ignore_index=True)
 
     unknown = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
     if model is None:

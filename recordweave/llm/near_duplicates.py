@@ -32,7 +32,7 @@ from recordweave.session import cut_lineage
 # A relation is broadcast only after counting at most this many rows of two or three longs.
 BROADCAST_ROWS = 1_000_000
 # Chance that a shingle of one document also stands in a given other one, for the cost model only.
-SHARED_RATE = 0.02
+SHARED_RATE = 0.005
 # Sets around one pivot are compared in blocks of at most about so many sets and bytes of shingles.
 BLOCK_SETS, BLOCK_BYTES = 1000, 32_000_000
 

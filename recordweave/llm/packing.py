@@ -43,7 +43,7 @@ class WordTokens(dict):
     in one growing array and forgotten together when ``most`` words are known.
     """
 
-    def __init__(self, tokenizer, most: int = 600_000):
+    def __init__(self, tokenizer, most: int = 300_000):
         super().__init__()
         self.tokenizer, self.most = tokenizer, most
         self._forget()

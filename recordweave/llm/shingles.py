@@ -13,7 +13,7 @@ import xxhash
 class WordHashes(dict):
     """64-bit hashes by word; hashes are computed once and forgotten together when many words are known."""
 
-    most = 1_000_000
+    most = 300_000
 
     def __missing__(self, word: bytes) -> int:
         found = self[word] = xxhash.xxh3_64_intdigest(word)
