@@ -29,8 +29,8 @@ from recordweave.llm.tables import read
 from recordweave.operators.groups import connected_groups
 from recordweave.session import cut_lineage
 
-# A relation is broadcast only after counting at most this many rows of two or three longs.
-BROADCAST_ROWS = 1_000_000
+# A relation is broadcast only after counting at most this many rows of one or two longs (64 MB).
+BROADCAST_ROWS = 4_000_000
 # Chance that a shingle of one document also stands in a given other one, for the cost model only.
 SHARED_RATE = 0.005
 # Sets around one pivot are compared in blocks of at most about so many sets and bytes of shingles.
@@ -134,6 +134,14 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     return docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").mapInArrow(sets, "set_id long, shingles binary")
 
 
+def _of_similar_size(pairs: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a, b`` whose sizes allow them to be similar, found before any full set moves."""
+    left = sizes.select(F.col("set_id").alias("a"), F.col("size").alias("size_a"))
+    right = sizes.select(F.col("set_id").alias("b"), F.col("size").alias("size_b"))
+    near = 100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")
+    return pairs.join(left, "a").join(right, "b").filter(near).select("a", "b")
+
+
 def _similar(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a, b`` of set ids whose full sets are similar enough."""
 
@@ -149,9 +157,7 @@ def _similar(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
 
     left = full.select(F.col("set_id").alias("a"), F.col("shingles").alias("of_a"))
     right = full.select(F.col("set_id").alias("b"), F.col("shingles").alias("of_b"))
-    size_a, size_b = F.length("of_a"), F.length("of_b")
-    near = (100 * F.least(size_a, size_b) >= percent * F.greatest(size_a, size_b))
-    return pairs.join(left, "a").join(right, "b").filter(near).filter(linked("of_a", "of_b")).select("a", "b")
+    return pairs.join(left, "a").join(right, "b").filter(linked("of_a", "of_b")).select("a", "b")
 
 
 def _groups(links: DataFrame) -> DataFrame:
@@ -225,14 +231,15 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     shared = _checked(entries.groupBy("entry").agg(F.min("set_id").alias("pivot"), F.max("set_id").alias("last"))
                       .filter(F.col("pivot") < F.col("last")).select("entry", "pivot"))
     members = cut_lineage(entries.join(shared, "entry").distinct())
-    wanted = members.select("set_id").distinct().join(sets, "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
+    wanted = cut_lineage(members.select("set_id").distinct().join(sets.drop("entries"), "set_id").groupBy("set_id")
+                         .agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("size")))
     full = cut_lineage(_full_sets(docs, _checked(wanted.select("doc_id")), words))
 
     # First every set against the smallest set id of each of its entries: equal or slightly edited
     # copies in any number are connected by as many links as there are copies.
     pairs = cut_lineage(members.filter(F.col("pivot") < F.col("set_id"))
                         .select(F.col("pivot").alias("a"), F.col("set_id").alias("b")).distinct())
-    links = cut_lineage(_similar(pairs, full, percent))
+    links = cut_lineage(_similar(_of_similar_size(pairs, wanted, percent), full, percent))
     groups = _groups(links)
     # Then the sets that share a pivot, where they are not all connected yet.
     links = links.unionByName(_links_around_pivots(pairs, groups, full, percent))
