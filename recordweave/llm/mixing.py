@@ -28,12 +28,12 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int, slack: int
     """How many documents of each length to take so that their words come nearest to ``budget``.
 
     ``lengths`` are distinct and positive, ``counts`` says how many documents
-    have each.  The same share of every length is taken first, then the longest
-    lengths that fit while more than ``slack`` words are missing, and a bounded
+    have each.  The same share of every length is taken first, ``slack`` words short
+    of the budget, then the longest lengths while more than that is missing, and a bounded
     knapsack over the documents left finds the reachable sum nearest to the rest.
     """
     total = int((lengths * counts).sum())
-    taken = (counts.astype(object) * budget // total).astype(np.int64) if total else np.zeros_like(counts)
+    taken = (counts.astype(object) * max(0, budget - slack) // total).astype(np.int64) if total else np.zeros_like(counts)
     rest = int(budget - (lengths * taken).sum())
     order = np.argsort(-lengths)
     for i in order:
