@@ -57,7 +57,7 @@ def _differs(a: DataFrame, b: DataFrame) -> bool:
     return j.filter(F.col("__a").isNull() | F.col("__b").isNull()).limit(1).count() > 0
 
 
-def connected_groups(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_groups(edges: DataFrame) -> DataFrame:
     """Connected components of an undirected graph given as ``src``/``dst`` long columns.
 
     Alternates the large-star and small-star steps (Kiveris et al., 2014) until
@@ -69,14 +69,11 @@ def connected_groups(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     has at least one edge.
     """
     e = cut_lineage(_undirected(edges))
-    for _ in range(max_rounds):
+    changed = True
+    while changed:
         nxt = cut_lineage(_small_star(_large_star(e)))
         changed = _differs(e, nxt)
         e = nxt
-        if not changed:
-            break
-    else:
-        raise RuntimeError(f"connected groups did not converge in {max_rounds} rounds")
     leaves = e.select(F.col("src").alias("node"), F.col("dst").alias("component"))
     roots = e.select(F.col("dst").alias("node"), F.col("dst").alias("component")).distinct()
     return leaves.unionByName(roots)

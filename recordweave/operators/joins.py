@@ -1,4 +1,4 @@
-"""Joins: enrichment of a base by per-person parts, bounded code lookups, pivots."""
+"""Joins: enrichment of a base by per-person parts, code lookups, pivots."""
 
 from __future__ import annotations
 
@@ -8,27 +8,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def bounded_broadcast(dim: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``dim`` only when it provably has at most ``max_rows`` rows.
-
-    The bound is checked by counting at most ``max_rows + 1`` rows; a larger
-    table is returned as it is and joins by shuffle instead.
-    """
-    n = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if n <= max_rows else dim
-
-
 def lookup(df: DataFrame, dim: DataFrame, on: str, dim_key: str,
-           values: Mapping[str, str], max_rows: int = 1_000_000) -> DataFrame:
+           values: Mapping[str, str]) -> DataFrame:
     """Attach descriptions from a code table; unknown and NULL codes keep their row with NULLs.
 
     ``values`` maps dimension columns to output names.  The dimension is first
     reduced to one row per code (the smallest non-NULL value wins, so a code
-    listed twice cannot multiply rows), then broadcast behind a size check.
+    listed twice cannot multiply rows); adaptive execution broadcasts it if it is small.
     """
     d = (dim.groupBy(F.col(dim_key).alias("__code"))
          .agg(*[F.min(F.col(c)).alias(out) for c, out in values.items()]))
-    d = bounded_broadcast(d, max_rows)
     return df.join(d, F.col(on) == F.col("__code"), "left").drop("__code")
 
 

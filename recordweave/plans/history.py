@@ -6,13 +6,12 @@ school record, address versions) and summaries of the term-effective records.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recordweave.config import DEFAULT_CONFIG
 from recordweave.operators.history import latest
 from recordweave.operators.joins import flatten, lookup
-from recordweave.operators.ordered import ordered_groups
 from recordweave.plans import parts, rules
 from recordweave.sources.tables import SourceTables
 
@@ -48,8 +47,7 @@ def latest_school_record(spark: SparkSession, location: str) -> DataFrame:
     t = SourceTables(spark, location)
     school = t.school_history
     row = latest(school, ["pidm"], parts.school_order())
-    row = lookup(row, parts.school_descriptions(t), "sbgi_code", "code", {"description": "description"},
-                 DEFAULT_CONFIG.max_broadcast_rows)
+    row = lookup(row, parts.school_descriptions(t), "sbgi_code", "code", {"description": "description"})
     row = row.select("pidm", "sbgi_code", "admr_code", "graduation_date", "activity_date", "description")
     return _with_record_count(row, school)
 
@@ -58,21 +56,17 @@ def school_history_described(spark: SparkSession, location: str) -> DataFrame:
     """Every high-school record with its school description; unknown codes keep their row."""
     t = SourceTables(spark, location)
     rows = t.school_history.select("pidm", "sbgi_code", "admr_code", "graduation_date", "activity_date")
-    return lookup(rows, parts.school_descriptions(t), "sbgi_code", "code", {"description": "description"},
-                  DEFAULT_CONFIG.max_broadcast_rows)
+    return lookup(rows, parts.school_descriptions(t), "sbgi_code", "code", {"description": "description"})
 
 
 def ranked_address_history(spark: SparkSession, location: str) -> DataFrame:
-    """Each address row numbered newest first within its person and type, with the version count.
-
-    Ranking uses :func:`ordered_groups`, so one person with a very long
-    address history is split across tasks instead of landing in one.
-    """
+    """Each address row numbered newest first within its person and type, with the version count."""
     t = SourceTables(spark, location)
     rows = t.addresses.select("pidm", "atyp_code", "seqno")
-    ranked = ordered_groups(rows, ["pidm", "atyp_code"], [F.col("seqno").desc_nulls_last()])
-    return ranked.select("pidm", "atyp_code", "seqno", "rn", (F.col("rn") == 1).alias("is_current"),
-                         F.col("group_rows").alias("versions"))
+    versions = Window.partitionBy("pidm", "atyp_code")
+    rn = F.row_number().over(versions.orderBy(F.col("seqno").desc_nulls_last()))
+    return rows.select("pidm", "atyp_code", "seqno", rn.alias("rn"), (rn == 1).alias("is_current"),
+                       F.count(F.lit(1)).over(versions).cast("int").alias("versions"))
 
 
 def race_pivot(spark: SparkSession, location: str) -> DataFrame:
@@ -97,18 +91,14 @@ def term_span_per_person(spark: SparkSession, location: str) -> DataFrame:
 
 
 def residency_changes(spark: SparkSession, location: str) -> DataFrame:
-    """Each change of residency class between a person's consecutive term-effective records.
-
-    The previous record comes from :func:`ordered_groups`, so a person with a
-    very long term history is split across tasks instead of landing in one.
-    """
+    """Each change of residency class between a person's consecutive term-effective records."""
     t = SourceTables(spark, location)
     classed = t.student_terms.select("pidm", "term_code_eff", rules.residency_class("resd_code").alias("cls"))
-    seq = ordered_groups(classed, ["pidm"], [F.col("term_code_eff").asc_nulls_last()],
-                         carry=["term_code_eff", "cls"])
-    return (seq.filter(F.col("has_prev") & (F.col("cls") != F.col("prev_cls")))
-            .select("pidm", "term_code_eff", "prev_term_code_eff", F.col("prev_cls").cast("int").alias("prev_class"),
-                    F.col("cls").cast("int").alias("new_class")))
+    terms = Window.partitionBy("pidm").orderBy(F.col("term_code_eff").asc_nulls_last())
+    seq = classed.select("*", F.lag(F.struct("term_code_eff", "cls")).over(terms).alias("prev"))
+    return (seq.filter(F.col("prev").isNotNull() & (F.col("cls") != F.col("prev.cls")))
+            .select("pidm", "term_code_eff", F.col("prev.term_code_eff").alias("prev_term_code_eff"),
+                    F.col("prev.cls").cast("int").alias("prev_class"), F.col("cls").cast("int").alias("new_class")))
 
 
 def term_residency_mix(spark: SparkSession, location: str) -> DataFrame:

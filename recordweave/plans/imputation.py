@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordweave.operators.history import latest
-from recordweave.operators.joins import bounded_broadcast
 from recordweave.plans import parts, rules
 from recordweave.plans.members import attach, cohort_members
 from recordweave.sources.tables import SourceTables
@@ -31,7 +30,6 @@ MAX_OFFSET_FROM_BIRTH = 30
 DEFAULT_AGE_AT_GRADUATION = 18
 GROUP_FEATURES = ("first_term_part", "first_levl_code", "has_first_term")
 MEDIAN_ACCURACY = 10_000
-MAX_GROUPS_BROADCAST = 100_000
 
 
 def graduation_features(t: SourceTables) -> DataFrame:
@@ -79,7 +77,7 @@ def fit_graduation_model(labelled: DataFrame) -> GraduationModel:
 
 def predict_graduation_year(model: GraduationModel, features: DataFrame) -> DataFrame:
     """Predicted year: anchor plus the group's median offset, kept between birth year + 14 and + 30."""
-    scored = features.join(bounded_broadcast(model.offsets, MAX_GROUPS_BROADCAST), list(GROUP_FEATURES), "left")
+    scored = features.join(model.offsets, list(GROUP_FEATURES), "left")
     offset = F.coalesce(F.col("group_offset"), F.lit(model.overall))
     year = F.col("anchor_year") + F.round(offset).cast("int")
     lo = F.col("birth_year").cast("int") + MIN_OFFSET_FROM_BIRTH

@@ -43,21 +43,14 @@ def named_members(t: SourceTables) -> DataFrame:
     return t.study_cohort.select("pidm", "study_id").join(names, "pidm")
 
 
-def cohort_scoped(t: SourceTables, max_rows: int, max_fraction: float = 0.25) -> SourceTables:
-    """Restrict every person table to the study cohort early, when the cohort is small.
-
-    A cohort of at most ``max_rows`` rows (checked by counting no more than
-    that) that is also at most ``max_fraction`` of the name rows is broadcast
-    and semi-joined to each history table as it is scanned, so only cohort
-    rows are shuffled and reduced.  Otherwise the tables are left as they are:
-    filtering would save little, and the final left joins to the cohort
-    restrict the result anyway.
+def cohort_scoped(t: SourceTables) -> SourceTables:
+    """Keep only rows of study members in every person table, before rows are reduced per person.
+
+    The semi joins carry no hint: adaptive execution broadcasts the members'
+    keys when they turn out to be few and shuffles them on ``pidm`` otherwise,
+    the partitioning that the per-person steps need anyway.
     """
-    cohort = t.study_cohort.select("pidm")
-    n = cohort.limit(max_rows + 1).count()
-    if n > max_rows or n > max_fraction * t.person_names.count():
-        return t
-    return t.restricted(F.broadcast(cohort), PERSON_HISTORY_TABLES)
+    return t.restricted(t.study_cohort.select("pidm"), PERSON_HISTORY_TABLES)
 
 
 # Tables whose rows are reduced per person before joining to the cohort.
@@ -66,8 +59,8 @@ PERSON_HISTORY_TABLES = ("person_names", "person_bio", "visa_history", "account_
 
 
 def cohort_tables(spark: SparkSession, location: str, cfg: ExtractConfig = DEFAULT_CONFIG) -> SourceTables:
-    """The source tables of ``location``, pushed down to the cohort when it is small."""
-    return cohort_scoped(SourceTables(spark, location), cfg.max_pushed_cohort_rows)
+    """The source tables of ``location``, kept to the cohort."""
+    return cohort_scoped(SourceTables(spark, location))
 
 
 def attach(members: DataFrame, *parts: DataFrame) -> DataFrame:

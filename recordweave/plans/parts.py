@@ -84,7 +84,7 @@ def latest_school(t: SourceTables, cfg: ExtractConfig = DEFAULT_CONFIG) -> DataF
     """Each pidm's latest high-school record with its school description."""
     row = latest(t.school_history, ["pidm"], school_order())
     row = lookup(row, school_descriptions(t, cfg), "sbgi_code", "code",
-                 {"description": "hs_description"}, cfg.max_broadcast_rows)
+                 {"description": "hs_description"})
     return row.select(
         "pidm", F.col("sbgi_code").alias("hs_sbgi_code"), F.col("admr_code").alias("hs_admr_code"),
         F.col("graduation_date").alias("hs_graduation_date"),
@@ -99,7 +99,7 @@ def race_descriptions(t: SourceTables, cfg: ExtractConfig = DEFAULT_CONFIG) -> D
 def described_races(t: SourceTables, cfg: ExtractConfig = DEFAULT_CONFIG) -> DataFrame:
     """Race reports with the code-book description attached (NULL when none)."""
     return lookup(t.race_reports.select("pidm", "race_cde"), race_descriptions(t, cfg),
-                  "race_cde", "code", {"description": "race_description"}, cfg.max_broadcast_rows)
+                  "race_cde", "code", {"description": "race_description"})
 
 
 def race_summary(t: SourceTables, cfg: ExtractConfig = DEFAULT_CONFIG) -> DataFrame:

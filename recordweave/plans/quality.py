@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from recordweave.config import DEFAULT_CONFIG
 from recordweave.functions.codes import as_number, strip_space
-from recordweave.operators.joins import bounded_broadcast
 from recordweave.operators.sets import distinct_rows
 from recordweave.plans import parts
 from recordweave.session import run_folder
@@ -51,7 +50,7 @@ def _unknown_codes(rows: DataFrame, code: str, dim: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("entries"), F.count("description").alias("described"))
     per_code = rows.filter(F.col(code).isNotNull()).groupBy(code).agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("pidm").alias("persons"))
-    j = per_code.join(bounded_broadcast(d, CFG.max_broadcast_rows), code, "left")
+    j = per_code.join(d, code, "left")
     reason = F.when(F.col("entries").isNull(), "no_entry").when(F.col("described") == 0, "no_description")
     return (j.withColumn("reason", reason).filter(F.col("reason").isNotNull())
             .select(code, "reason", "rows", "persons"))

@@ -83,8 +83,7 @@ class SourceTables:
     def restricted(self, keys: DataFrame, names: tuple[str, ...]) -> "SourceTables":
         """The tables ``names`` kept to rows whose pidm is in ``keys``; others unchanged.
 
-        ``keys`` should be small and broadcast: the semi join then filters
-        each table as it is scanned, before any shuffle.
+        The planner decides from their size whether the keys are broadcast.
         """
         frames = {n: self[n] for n in SCHEMAS if n not in names}
         for n in names:

@@ -32,8 +32,6 @@ class KeyedTable:
 
     def upsert(self, batch: DataFrame, batch_id: int) -> None:
         """Write the changed rows of one micro-batch (idempotent per ``batch_id``)."""
-        if batch.isEmpty():
-            return
         batch.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(
             f"{self.changes}/{BATCH_COLUMN}={batch_id}")
 
@@ -41,8 +39,10 @@ class KeyedTable:
         """The current table: the latest written row of every key (empty before the first batch)."""
         try:
             rows = spark.read.parquet(self.changes)
-        except AnalysisException:  # no batch has been written yet
-
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+            # No batch has been written yet.
             return spark.createDataFrame([], self.schema)
         current = latest(rows, self.keys, [F.col(BATCH_COLUMN).desc()])
         return current.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])

@@ -25,20 +25,27 @@ def test_charge_filters_are_pushed_to_the_scan(spark, sf0001):
         or "EqualTo(detail_code,EX21)" in plan
 
 
-def test_small_cohort_is_pushed_into_history_scans(spark, sf0001):
+def test_cohort_restricts_every_history_table(spark, sf0001):
     from recordweave.plans.extract import student_extract_of
     from recordweave.plans.members import cohort_scoped
     t = SourceTables(spark, sf0001)
-    scoped = cohort_scoped(t, max_rows=1000, max_fraction=1.0)
-    assert scoped is not t
-    plan = plan_of(student_extract_of(scoped))
-    assert plan.count("LeftSemi") >= 10
-    assert "BroadcastHashJoin" in plan
-    assert rows_of_spark(student_extract_of(scoped)) == rows_of_spark(student_extract_of(t))
-
-
-def test_large_cohort_is_not_broadcast(spark, sf0001):
-    from recordweave.plans.members import cohort_scoped
-    t = SourceTables(spark, sf0001)
-    assert cohort_scoped(t, max_rows=5) is t
-    assert cohort_scoped(t, max_rows=10**6, max_fraction=0.01) is t
+    scoped = student_extract_of(cohort_scoped(t))
+    assert plan_of(scoped).count("LeftSemi") >= 10
+    assert rows_of_spark(scoped) == rows_of_spark(student_extract_of(t))
+
+
+def test_building_the_extract_starts_no_query(spark, sf0001):
+    from recordweave.plans.extract import student_extract
+    sc = spark.sparkContext
+    sc.setJobGroup("building", "the extract is only planned")
+    try:
+        student_extract(spark, sf0001)
+        assert not sc.statusTracker().getJobIdsForGroup("building")
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_ordered_histories_run_no_python(spark, sf0001):
+    from recordweave.plans.history import ranked_address_history, residency_changes
+    for job in (ranked_address_history, residency_changes):
+        assert "Python" not in plan_of(job(spark, sf0001)) and "Arrow" not in plan_of(job(spark, sf0001))
