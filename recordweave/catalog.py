@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from recordweave.plans import estimates, extract, history, imputation, links, person, quality
+from recordweave.plans import estimates, extract, history, imputation, links, person, quality, release
 from recordweave.sources import export, ingest
 from recordweave.streaming import jobs as streams
 
@@ -22,7 +22,7 @@ JOBS: dict[str, Job] = {
         person.preferred_email, person.contact_completeness, person.previous_last_name,
         person.missing_graduation_year, person.cohort_coverage,
         extract.extract_audit, extract.extract_audit_people, extract.extract_code_distribution,
-        extract.extract_change_feed,
+        extract.extract_change_feed, release.member_term_panel, release.research_release,
         history.latest_visa, history.latest_term_record, history.latest_school_record,
         history.school_history_described, history.ranked_address_history, history.race_pivot,
         history.term_span_per_person, history.residency_changes, history.term_residency_mix,

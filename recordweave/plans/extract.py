@@ -17,8 +17,8 @@ from recordweave.config import DEFAULT_CONFIG, ExtractConfig
 from recordweave.operators.layout import apply_layout, with_constants, with_placeholders
 from recordweave.plans import parts, rules
 from recordweave.plans.layout import BLANK_FIELDS, CODED_FIELDS, DATA_FIELDS, FIELD_TYPES, LAYOUT, MINUS_ONE_FIELDS
-from recordweave.plans.members import attach, cohort_tables, named_members
-from recordweave.sources.tables import SourceTables
+from recordweave.plans.members import attach, cohort_scoped, cohort_tables, named_members
+from recordweave.sources.tables import SourceTables, load
 
 
 def person_row(t: SourceTables, cfg: ExtractConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -175,20 +175,27 @@ def change_feed(previous: DataFrame, current: DataFrame, key: str = "StudentID")
     return out.select("change", key, row.alias("r")).select("change", key, *[F.col(f"r.{c}").alias(c) for c in fields])
 
 
-# Snapshot instant of the delivery that the change feed is compared with.
+# When the study's members were last delivered.
 PREVIOUS_DELIVERY = dt.datetime(2016, 9, 1)
 
 
-def extract_change_feed(spark: SparkSession, location: str,
-                        previous_delivery: dt.datetime = PREVIOUS_DELIVERY) -> DataFrame:
-    """Inserts, updates and deletes of the extract since the delivery made at ``previous_delivery``.
+def delivered_extract(spark: SparkSession, location: str, delivered_at: dt.datetime = PREVIOUS_DELIVERY) -> DataFrame:
+    """The extract as delivered at ``delivered_at``: the members listed in ``delivered_cohort``, coded
+    from the rows recorded by then."""
+    members = load(spark, "delivered_cohort", location, like="study_cohort")
+    t = SourceTables(spark, location, {"study_cohort": members})
+    return student_extract_of(cohort_scoped(t).as_of(delivered_at))
 
-    The earlier delivery is rebuilt from the same tables as they stood then
-    (rows recorded later are left out), so the feed needs no stored copy.
+
+def extract_change_feed(spark: SparkSession, location: str, last_delivery: str | None = None) -> DataFrame:
+    """Inserts, updates and deletes of the extract since the last delivery.
+
+    ``last_delivery`` is the Parquet folder in which the last delivered
+    extract was stored.  Without one, that extract is rebuilt from its member
+    list and the tables as they stood then.
     """
-    t = cohort_tables(spark, location)
-    before = t.as_of(previous_delivery)
-    return change_feed(student_extract_of(before), student_extract_of(t))
+    previous = spark.read.parquet(last_delivery) if last_delivery else delivered_extract(spark, location)
+    return change_feed(previous, student_extract(spark, location))
 
 
 # ---------------------------------------------------------------------------

@@ -6,7 +6,7 @@ are estimates, learned or written to storage have no statement here.
 
 from __future__ import annotations
 
-from recordweave.plans import estimates, extract, history, links, person, quality
+from recordweave.plans import estimates, extract, history, links, person, quality, release
 from recordweave.sources import ingest
 from recordweave.streaming import jobs as streams
 
@@ -35,6 +35,8 @@ STATEMENTS: dict[str, str] = {
     "extract_audit": extract.EXTRACT_AUDIT_SQL,
     "extract_audit_people": extract.EXTRACT_AUDIT_PEOPLE_SQL,
     "extract_code_distribution": extract.EXTRACT_CODE_DISTRIBUTION_SQL,
+    "member_term_panel": release.MEMBER_TERM_PANEL_SQL,
+    "research_release": release.RESEARCH_RELEASE_SQL,
     "latest_visa": history.LATEST_VISA_SQL,
     "latest_term_record": history.LATEST_TERM_RECORD_SQL,
     "latest_school_record": history.LATEST_SCHOOL_RECORD_WITH_COUNT_SQL,
@@ -68,62 +70,3 @@ STATEMENTS: dict[str, str] = {
     "source_ingest": ingest.SOURCE_INGEST_SQL,
     "approx_top_email_domains": estimates.APPROX_TOP_EMAIL_DOMAINS_SQL,
 }
-
-JOBS = {
-    "student_extract": extract.student_extract,
-    "student_identity": person.student_identity,
-    "demographics": person.demographics,
-    "citizenship_status": person.citizenship_status,
-    "veteran_status": person.veteran_status,
-    "high_school_type": person.high_school_type,
-    "ethnicity_code": person.ethnicity_code,
-    "race_flags": person.race_flags,
-    "race_ethnicity_category": person.race_ethnicity_category,
-    "race_ethnicity_headcount": person.race_ethnicity_headcount,
-    "permanent_address": person.permanent_address,
-    "mailing_address": person.mailing_address,
-    "state_residency": person.state_residency,
-    "local_phone": person.local_phone,
-    "permanent_phone": person.permanent_phone,
-    "campus_email": person.campus_email,
-    "preferred_email": person.preferred_email,
-    "contact_completeness": person.contact_completeness,
-    "previous_last_name": person.previous_last_name,
-    "missing_graduation_year": person.missing_graduation_year,
-    "cohort_coverage": person.cohort_coverage,
-    "extract_audit": extract.extract_audit,
-    "extract_audit_people": extract.extract_audit_people,
-    "extract_code_distribution": extract.extract_code_distribution,
-    "latest_visa": history.latest_visa,
-    "latest_term_record": history.latest_term_record,
-    "latest_school_record": history.latest_school_record,
-    "school_history_described": history.school_history_described,
-    "ranked_address_history": history.ranked_address_history,
-    "race_pivot": history.race_pivot,
-    "term_span_per_person": history.term_span_per_person,
-    "residency_changes": history.residency_changes,
-    "term_residency_mix": history.term_residency_mix,
-    "unexpected_source_codes": quality.unexpected_source_codes,
-    "unknown_school_codes": quality.unknown_school_codes,
-    "unknown_race_codes": quality.unknown_race_codes,
-    "source_key_check": quality.source_key_check,
-    "orphan_history_rows": quality.orphan_history_rows,
-    "malformed_emails": quality.malformed_emails,
-    "phone_format_issues": quality.phone_format_issues,
-    "zip_format_issues": quality.zip_format_issues,
-    "email_domain_counts": quality.email_domain_counts,
-    "late_posted_charges": quality.late_posted_charges,
-    "veteran_benefit_net": quality.veteran_benefit_net,
-    "veteran_evidence_sources": quality.veteran_evidence_sources,
-    "shared_ssn": links.shared_ssn,
-    "shared_permanent_address": links.shared_permanent_address,
-    "duplicate_person_groups": links.duplicate_person_groups,
-    "shared_identity_clusters": links.shared_identity_clusters,
-    "current_name_stream": streams.current_name_stream,
-    "preferred_email_stream": streams.preferred_email_stream,
-    "bio_upsert_stream": streams.bio_upsert_stream,
-    "veteran_flag_stream": streams.veteran_flag_stream,
-    "daily_charge_totals_stream": streams.daily_charge_totals_stream,
-    "source_ingest": ingest.source_ingest,
-    "approx_top_email_domains": estimates.approx_top_email_domains,
-}

@@ -8,17 +8,18 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordweave.operators.history import rank_history
 from recordweave.sources.schemas import RECORDED_AT, SCHEMAS
 
 
-def load(spark: SparkSession, name: str, location: str, fmt: str = "parquet") -> DataFrame:
+def load(spark: SparkSession, name: str, location: str, fmt: str = "parquet", like: str | None = None) -> DataFrame:
     """Read one source table from ``location`` with its declared schema.
 
     ``location`` is a folder holding ``<name>.parquet`` (a file or a folder of
     part files); ``fmt='csv'`` reads ``<name>.csv`` with a header and the same
-    schema, never inferring types.
+    schema, never inferring types.  ``like`` names the table whose schema a further copy has.
     """
-    schema = SCHEMAS[name]
+    schema = SCHEMAS[like or name]
     path = f"{location.rstrip('/')}/{name}.{fmt}"
     reader = spark.read.schema(schema)
     if fmt == "parquet":
@@ -70,16 +71,20 @@ class SourceTables:
     def as_of(self, instant: dt.datetime) -> "SourceTables":
         """The tables as they stood at ``instant``: rows recorded later are left out.
 
-        The code book is a reference table and is kept whole.
+        The code book is a reference table and is kept whole.  The name recorded last by then is
+        a person's current one, though a later change may have superseded it since.
         """
         cutoff = F.lit(instant).cast("timestamp_ntz")
         frames = {"code_book": self["code_book"]}
         for name, column in RECORDED_AT.items():
             if name != "code_book":
                 frames[name] = self[name].filter(F.col(column) <= cutoff)
+        newest = [F.col("activity_date").desc(), F.col("change_ind").asc_nulls_first(), "last_name", "first_name", "mi", "id"]
+        names = rank_history(frames["person_names"], ["pidm"], newest, "age")
+        superseded = F.when(F.col("age") > 1, F.coalesce("change_ind", F.lit("N")))
+        frames["person_names"] = names.withColumn("change_ind", superseded).drop("age")
         return SourceTables(self.spark, None, frames)
 
-
     def restricted(self, keys: DataFrame, names: tuple[str, ...]) -> "SourceTables":
         """The tables ``names`` kept to rows whose pidm is in ``keys``; others unchanged.
 
