@@ -90,9 +90,15 @@ def student_extract_of(t: SourceTables, cfg: ExtractConfig = DEFAULT_CONFIG) ->
     return apply_layout(coded, LAYOUT)
 
 
-def student_extract(spark: SparkSession, location: str) -> DataFrame:
-    """The 80-column study record: one coded row per current cohort member."""
-    return student_extract_of(cohort_tables(spark, location))
+def student_extract(spark: SparkSession, location: str, cfg: ExtractConfig = DEFAULT_CONFIG,
+                    cohort: DataFrame | None = None) -> DataFrame:
+    """The 80-column study record: one coded row per current cohort member.
+
+    ``cohort`` (``pidm``, ``study_id``; see :func:`listed_cohort`) replaces the table ``study_cohort``.
+    """
+    if cohort is None:
+        return student_extract_of(cohort_tables(spark, location), cfg)
+    return student_extract_of(cohort_scoped(SourceTables(spark, location, {"study_cohort": cohort})), cfg)
 
 
 def _problems(extract: DataFrame) -> DataFrame:

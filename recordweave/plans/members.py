@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from recordweave.config import DEFAULT_CONFIG, ExtractConfig
 from recordweave.operators.filters import current_rows, restrict
 from recordweave.operators.history import latest
+from recordweave.operators.joins import crosswalk
 from recordweave.sources.tables import SourceTables
 
 
@@ -43,6 +44,11 @@ def named_members(t: SourceTables) -> DataFrame:
     return t.study_cohort.select("pidm", "study_id").join(names, "pidm")
 
 
+def listed_cohort(members: DataFrame, mapping: DataFrame) -> DataFrame:
+    """A cohort from a list of ``pidm`` and a mapping of ``pidm`` to ``study_id``; NULL where unmapped."""
+    return crosswalk(members.select("pidm").distinct(), mapping.dropDuplicates(["pidm"]), "pidm", "pidm", "study_id", "study_id")
+
+
 def cohort_scoped(t: SourceTables) -> SourceTables:
     """Keep only rows of study members in every person table, before rows are reduced per person.
 

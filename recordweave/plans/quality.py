@@ -117,7 +117,7 @@ def orphan_history_rows(spark: SparkSession, location: str, quarantine: str | No
 
     def quarantine_table(table: str) -> DataFrame:
         path = f"{target}/{table}"
-        orphan_rows(t, table).write.mode("overwrite").parquet(path)
+        orphan_rows(t, table).write.parquet(path)
         return spark.read.schema(SCHEMAS[table]).parquet(path).agg(
             F.lit(table).alias("table_name"), F.count(F.lit(1)).alias("orphan_rows"),
             F.count_distinct("pidm").alias("orphan_pidms"))

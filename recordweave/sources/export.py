@@ -28,17 +28,12 @@ def layout_schema(layout: list[tuple[str, str]] = LAYOUT) -> StructType:
     return StructType([StructField(n, _parse_datatype_string(t), True) for n, t in layout])
 
 
-def write_extract(df: DataFrame, path: str, layout: list[tuple[str, str]] = LAYOUT, single_file: bool = False) -> str:
-    """Write ``df`` in ``layout`` order as CSV under ``path`` (replacing it); returns ``path``.
+def write_extract(df: DataFrame, path: str, layout: list[tuple[str, str]] = LAYOUT) -> str:
+    """Write ``df`` in ``layout`` order as CSV under the new folder ``path``; returns ``path``.
 
-    The write is parallel, one part file per partition.  ``single_file``
-    coalesces to one part for recipients that need a single file; use it
-    only when the extract fits one task.
+    The write is parallel, one part file per partition.
     """
-    out = df.select(*[F.col(n).cast(t) for n, t in layout])
-    if single_file:
-        out = out.coalesce(1)
-    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    df.select(*[F.col(n).cast(t) for n, t in layout]).write.options(**CSV_OPTIONS).csv(path)
     return path
 
 
