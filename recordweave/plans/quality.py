@@ -8,14 +8,14 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordweave.config import DEFAULT_CONFIG
 from recordweave.functions.codes import as_number, strip_space
 from recordweave.operators.sets import distinct_rows
 from recordweave.plans import parts
-from recordweave.session import run_folder
+from recordweave.session import cut_lineage, run_folder
 from recordweave.sources.schemas import PERSON_TABLES, SCHEMAS
 from recordweave.sources.tables import SourceTables
 
@@ -25,23 +25,18 @@ CFG = DEFAULT_CONFIG
 def unexpected_source_codes(spark: SparkSession, location: str) -> DataFrame:
     """Raw code values that the extract rules do not name, with row and person counts."""
     t = SourceTables(spark, location)
-    bio = distinct_rows(t.person_bio)
-    n = as_number("ethn_cde")
-    checks = [
-        (bio, "person_bio.sex", "sex", ~F.coalesce(F.col("sex").isin("M", "F"), F.lit(False))),
-        (bio, "person_bio.mrtl_code", "mrtl_code", ~F.coalesce(F.col("mrtl_code").isin("S", "M"), F.lit(False))),
-        (bio, "person_bio.citz_code", "citz_code",
-         ~F.coalesce(F.col("citz_code").isin("Y", "N", "U"), F.lit(False))),
-        (bio, "person_bio.ethn_cde", "ethn_cde", ~F.coalesce(n.isin(1, 2), F.lit(False))),
-        (t.student_terms, "student_terms.resd_code", "resd_code",
-         ~F.coalesce(F.col("resd_code").isin(*(CFG.in_state_codes + CFG.out_of_state_codes)), F.lit(False))),
-    ]
-    rows = None
-    for df, name, col, bad in checks:
-        part = df.filter(bad).select(F.lit(name).alias("source_column"),
-                                     F.col(col).alias("raw_value"), "pidm")
-        rows = part if rows is None else rows.unionByName(part)
-    return rows.groupBy("source_column", "raw_value").agg(
+
+    def unnamed(rows: DataFrame, table: str, named: dict[str, Column]) -> DataFrame:
+        codes = [F.when(~F.coalesce(ok, F.lit(False)), F.struct(F.lit(f"{table}.{c}").alias("source_column"), F.col(c).alias("raw_value")))
+                 for c, ok in named.items()]
+        return rows.select("pidm", F.explode(F.array_compact(F.array(*codes))).alias("code")).select("pidm", "code.*")
+
+    bio = unnamed(distinct_rows(t.person_bio), "person_bio", {
+        "sex": F.col("sex").isin("M", "F"), "mrtl_code": F.col("mrtl_code").isin("S", "M"),
+        "citz_code": F.col("citz_code").isin("Y", "N", "U"), "ethn_cde": as_number("ethn_cde").isin(1, 2)})
+    terms = unnamed(t.student_terms, "student_terms", {
+        "resd_code": F.col("resd_code").isin(*(CFG.in_state_codes + CFG.out_of_state_codes))})
+    return bio.unionByName(terms).groupBy("source_column", "raw_value").agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("pidm").alias("persons"))
 
 
@@ -97,10 +92,14 @@ def source_key_check(spark: SparkSession, location: str) -> DataFrame:
     return out
 
 
-def orphan_rows(t: SourceTables, table: str) -> DataFrame:
-    """Stored rows of ``table`` whose pidm has no person_names row, current or not."""
-    known = t.person_names.select("pidm").distinct()
-    return t[table].join(known, "pidm", "left_anti")
+def orphan_rows(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """The rows whose pidm is not in ``known``.
+
+    Distinct pidms are looked up first, so a person with very many rows is one
+    key there, and only the few orphans go back to the rows.
+    """
+    orphans = rows.select("pidm").distinct().join(known, "pidm", "left_anti").withColumnRenamed("pidm", "orphan")
+    return rows.join(orphans, F.col("pidm").eqNullSafe(F.col("orphan")), "left_semi")
 
 
 def orphan_history_rows(spark: SparkSession, location: str, quarantine: str | None = None,
@@ -114,10 +113,11 @@ def orphan_history_rows(spark: SparkSession, location: str, quarantine: str | No
     """
     t = SourceTables(spark, location)
     target = quarantine or run_folder(spark, "quarantine")
+    known = cut_lineage(t.person_names.select("pidm").distinct())
 
     def quarantine_table(table: str) -> DataFrame:
         path = f"{target}/{table}"
-        orphan_rows(t, table).write.parquet(path)
+        orphan_rows(t[table], known).write.parquet(path)
         return spark.read.schema(SCHEMAS[table]).parquet(path).agg(
             F.lit(table).alias("table_name"), F.count(F.lit(1)).alias("orphan_rows"),
             F.count_distinct("pidm").alias("orphan_pidms"))

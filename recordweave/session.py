@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,12 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_folder(spark)}/recordweave/{job}-{uuid.uuid4().hex}"
 
 
+def job_folder(spark: SparkSession, job: str, location: str) -> str:
+    """The folder that ``job`` over ``location`` keeps between runs, so that a restart resumes."""
+    place = hashlib.sha256(location.rstrip("/").encode()).hexdigest()[:16]
+    return f"{shared_folder(spark)}/recordweave/{job}-{place}"
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` use the shared folder when the context has none yet."""
     if not spark.sparkContext.getCheckpointDir():

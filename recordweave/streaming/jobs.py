@@ -7,6 +7,7 @@ micro-batch emits only the keys it changed, and ``foreachBatch`` upserts them
 into a :class:`KeyedTable`.  Progress lives in a checkpoint folder: a
 restarted query resumes after the last committed batch and replays an
 uncommitted one into the same batch folder, so no row is lost or counted twice.
+Each job keeps its folder for a source location, so calling it again resumes.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from recordweave.config import DEFAULT_CONFIG
 from recordweave.functions.codes import epoch_micros
-from recordweave.session import run_folder
+from recordweave.session import job_folder
 from recordweave.sources.schemas import SCHEMAS
 from recordweave.streaming.keyed_table import KeyedTable
 
@@ -126,7 +127,7 @@ def _stream_job(build: Callable[..., DataFrame], tables: list[str], keys: list[s
     def job(spark: SparkSession, location: str, folder: str | None = None,
             files_per_batch: int | None = None) -> DataFrame:
         sources = [source_stream(spark, location, t, files_per_batch) for t in tables]
-        return _run_to_end(spark, build(*sources), keys, folder or run_folder(spark, name))
+        return _run_to_end(spark, build(*sources), keys, folder or job_folder(spark, name, location))
     job.__name__ = name
     return job
 

@@ -2,8 +2,8 @@
 
 Each micro-batch writes the rows whose key changed in that batch to its own
 folder, ``<path>/changes/batch=<id>``.  A replayed batch (after a restart
-before the batch was committed) has the same id and the same rows and
-overwrites its own folder, so the write is idempotent.  Reading the table
+before the batch was committed) has the same id and adds the same rows again,
+which changes no key's latest row, so nothing ever has to be removed.  Reading the table
 takes, for every key, the row of the latest batch that touched it: newer
 values replace older ones (update) and new keys appear (insert).
 """
@@ -32,7 +32,7 @@ class KeyedTable:
 
     def upsert(self, batch: DataFrame, batch_id: int) -> None:
         """Write the changed rows of one micro-batch (idempotent per ``batch_id``)."""
-        batch.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(
+        batch.select(*self.schema.fieldNames()).write.mode("append").parquet(
             f"{self.changes}/{BATCH_COLUMN}={batch_id}")
 
     def read(self, spark: SparkSession) -> DataFrame:

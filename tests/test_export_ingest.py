@@ -33,7 +33,7 @@ def test_ingest_counts_and_tables(spark, odd):
     # A rerun replaces each curated table whole.
     ingest.ingest(spark, odd, target, tables=["emails"])
     for name in ("emails", "person_bio", "student_terms"):
-        curated = spark.read.schema(SCHEMAS[name]).parquet(f"{target}/{name}")
+        curated = ingest.curated_table(spark, name, target)
         source = spark.read.schema(SCHEMAS[name]).parquet(f"{odd}/{name}.parquet")
         assert curated.exceptAll(source.distinct()).count() == 0
         assert source.distinct().exceptAll(curated).count() == 0

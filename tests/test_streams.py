@@ -10,6 +10,7 @@ import pytest
 
 from recordweave.session import shared_folder
 from recordweave.streaming import jobs
+from recordweave.streaming.keyed_table import KeyedTable
 from tests.oracle import compare, duck_connection
 
 CASES = [
@@ -35,7 +36,7 @@ def split_table(src, dst_dir, table, parts, seed):
 @pytest.mark.parametrize("name,tables,sql", CASES, ids=[c[0] for c in CASES])
 def test_stream_restart_and_split(spark, odd, name, tables, sql):
     base = f"{shared_folder(spark)}/tests/{name}-{uuid.uuid4().hex}"
-    source, state = f"{base}/source", f"{base}/state"
+    source = f"{base}/source"
     pending = []
     for i, table in enumerate(tables):
         pending += split_table(odd, source, table, parts=4, seed=i)
@@ -44,11 +45,20 @@ def test_stream_restart_and_split(spark, odd, name, tables, sql):
     for path, chunk in first:
         pq.write_table(chunk, path)
     job = getattr(jobs, name)
-    job(spark, source, folder=state, files_per_batch=1)
+    job(spark, source, files_per_batch=1)
     # Stop, then more rows arrive and the job restarts from its checkpoint.
     for path, chunk in second:
         pq.write_table(chunk, path)
-    job(spark, source, folder=state, files_per_batch=1)
+    job(spark, source, files_per_batch=1)
     # A rerun with nothing new changes nothing.
-    final = job(spark, source, folder=state, files_per_batch=1)
+    final = job(spark, source, files_per_batch=1)
     compare(final, duck_connection(odd), sql)
+
+
+def test_replayed_batch_changes_nothing(spark):
+    path = f"{shared_folder(spark)}/tests/replay-{uuid.uuid4().hex}"
+    rows = [spark.createDataFrame(r, "pidm long, value string") for r in ([(1, "a"), (2, "b")], [(2, "c")])]
+    table = KeyedTable(path, ["pidm"], rows[0].schema)
+    for number, batch in ((0, rows[0]), (0, rows[0]), (1, rows[1]), (1, rows[1])):
+        table.upsert(batch, number)
+    assert sorted(map(tuple, table.read(spark).collect())) == [(1, "a"), (2, "c")]
