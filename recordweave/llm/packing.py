@@ -28,6 +28,8 @@ WINDOW = 4096
 OPEN_WINDOWS = 32
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_TEXT = 2
+# So many words are encoded in one string, each followed by this digit.
+TOGETHER, DIGIT = 200, b"7"
 # So many tasks' remainders are merged by one task: at most 256 windows of tokens.
 MERGED_TASKS = 256
 
@@ -38,14 +40,15 @@ PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long
 class WordTokens(dict):
     """Token ids by white-space separated word, each encoded when it is first met.
 
-    The tokenizer drops white space and never merges across it, so a text's ids
-    are those of its words.  Words are UTF-8 with A-Z in lower case; ids are kept
+    The tokenizer drops white space and never merges across it or a digit, so a
+    text's ids are those of its words.  Words are UTF-8 with A-Z in lower case; ids are kept
     in one growing array and forgotten together when ``most`` words are known.
     """
 
     def __init__(self, tokenizer, most: int = 300_000):
         super().__init__()
         self.tokenizer, self.most = tokenizer, most
+        [self.digit] = tokenizer.encode(DIGIT.decode(), add_special_tokens=False).ids
         self._forget()
 
     def _forget(self) -> None:
@@ -53,11 +56,16 @@ class WordTokens(dict):
         self.ids, self.starts, self.counts = np.zeros(1 << 20, np.uint32), np.zeros(1, np.int64), np.zeros(0, np.int64)
 
     def _learn(self, words: list[bytes]) -> None:
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-        ids = [x.ids for x in found]
-        counts = np.fromiter(map(len, ids), np.int64, len(ids))
+        # Words are encoded faster in one string than alone; a digit, always a token of its own, parts them.
+        joined, alone = [w for w in words if DIGIT not in w], [w for w in words if DIGIT in w]
+        texts = [b"".join(w + b" " + DIGIT + b" " for w in joined[i:i + TOGETHER]) for i in range(0, len(joined), TOGETHER)]
+        found = [np.array(x.ids, np.uint32) for x in
+                 self.tokenizer.encode_batch_fast([t.decode() for t in texts + alone], add_special_tokens=False)]
+        flat = np.concatenate([np.zeros(0, np.uint32), *found[:len(texts)]])
+        marks = flat == self.digit
+        counts = np.concatenate([np.diff(np.flatnonzero(marks), prepend=-1) - 1, np.array([len(x) for x in found[len(texts):]], np.int64)])
+        new, words = np.concatenate([flat[~marks], *found[len(texts):]]), joined + alone
         end = int(self.starts[-1])
-        new = np.fromiter((i for x in ids for i in x), np.uint32, int(counts.sum()))
         if end + len(new) > len(self.ids):
             self.ids = np.concatenate([self.ids, np.zeros(max(len(self.ids), len(new)), np.uint32)])
         self.ids[end:end + len(new)] = new

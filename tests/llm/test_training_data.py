@@ -104,6 +104,19 @@ def test_word_tokens_equal_whole_text_tokens():
         assert ids.tolist() == reader.encode(text, add_special_tokens=False).ids
 
 
+def test_words_encoded_together_have_the_ids_of_whole_texts():
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE))
+    # Made-up texts with digits, marks, unusual blanks and control characters.
+    texts = ["", " ", "7", "77 a7b 7", "don't 7's it's 7x", "éa ́b 7́", "İI   x\x1cy",
+             "'s 't ,,7,, ٤²", "\x00 a\x00b \x85c", "one two, three. " * 300]
+    want = [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    words = packing.WordTokens(tokenizer, most=5)
+    assert [x.tolist() for x in words.encode(texts)] == want
+    assert [x.tolist() for t in texts for x in words.encode([t])] == want
+
+
 def test_pseudonyms_keep_format_and_links(spark, empty):
     text = "4111 1111 1111 1111 or 4111111111111112, +1 (212) 555-0100, 10.0.0.1, 300.1.1.1, 1999-12-31, 1999-02-30, 219-09-9999, ann.1@x.org"
     rows = [(1, text), (2, "again +1 (212) 555-0100"), (3, None), (4, ""), (5, "plain 12 words")]
