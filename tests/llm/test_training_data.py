@@ -5,6 +5,7 @@ All texts, numbers and addresses here are made up for the tests.
 
 import os
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -180,6 +181,29 @@ def test_learned_operators_without_rows_or_labels(docs, empty):
     assert {r.language.lang_pred for r in language.identify(docs, None).collect()} == {"und"}
 
 
+def test_relevance_counts_every_word_and_pair_by_itself(spark):
+    rng = np.random.default_rng(5)
+    texts = {i: " ".join(f"v{x}" for x in rng.zipf(1.3, 400) % 100_000) for i in range(60)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    halves = {r.doc_id: r.half for r in docs.select("doc_id", relevance._half().alias("half")).collect()}
+
+    def loss(i, counted):
+        words, contexts, pairs = Counter(), Counter(), Counter()
+        for j in counted:
+            held = ["", *texts[j].split()]
+            words.update(held[1:])
+            contexts.update(held)
+            pairs.update(zip(held, held[1:]))
+        vocabulary = len({w for j in texts if halves[j] != halves[i] for w in texts[j].split()}) + 1
+        held = ["", *texts[i].split()]
+        return -np.mean([np.log(0.7 * pairs[a, b] / max(contexts[a], 1) + 0.3 * (words[b] + 1) / (words.total() + vocabulary))
+                         for a, b in zip(held, held[1:])])
+
+    for r in relevance.relevance(docs, docs.filter("doc_id < 20")).collect():
+        others = [j for j in texts if halves[j] != halves[r.doc_id]]
+        assert r.tokens == 400 and r.score == pytest.approx(loss(r.doc_id, [j for j in others if j < 20]) - loss(r.doc_id, others))
+
+
 def test_held_out_accuracy(spark, sf001):
     tables = {n: spark.read.parquet(f"{sf001}/{n}.parquet") for n in ("documents", "labels")}
     found = language.document_languages(spark, sf001).join(tables["documents"], "doc_id").filter("held_out and lang is not null")
