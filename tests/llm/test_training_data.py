@@ -171,6 +171,26 @@ def test_licences(spark, empty):
     assert licences.licence_scan(empty, known).count() == 0
 
 
+def test_full_texts_and_standard_notices(spark):
+    known = spark.createDataFrame(licences.known_licences(), "licence string, text string")
+    texts = [(p.stem.removesuffix(".variant"), p.read_text()) for p in sorted(licences.TEXTS.glob("*.txt"))]
+    owner = "BSD 3-Clause License\n\nCopyright (c) 2020, Some Body\nAll rights reserved.\n\n" + dict(texts)["BSD-3-Clause"].replace(
+        "the copyright holder nor", "Some Body nor").replace("COPYRIGHT HOLDERS AND", "REGENTS AND")
+    gpl = """# This program is free software; you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation; either version 2 of the License, or
+# (at your option) any later version."""
+    notices = {'# Licensed under the Apache License, Version 2.0 (the "License");\n# you may not use': ["Apache-2.0"], gpl: ["GPL-2.0-or-later"],
+               "// SPDX-License-Identifier: MIT OR Apache-2.0": ["Apache-2.0", "MIT"], "/* SPDX-License-Identifier: GPL-2.0+ */": ["GPL-2.0-or-later"],
+               "SPDX-License-Identifier: GPL-2.0": ["GPL-2.0-only"], "Released under CC BY 4.0": ["CC-BY-4.0"],
+               " * This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy": ["MPL-2.0"]}
+    rows = [*texts, ("BSD-3-Clause", owner), *((None, f"Text.\n{text}") for text in notices)]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")
+    found = {r.doc_id: r for r in licences.licence_scan(docs, known).collect()}
+    assert [found[i].text_licence for i in range(len(rows))] == [name for name, _ in rows]
+    assert [found[len(texts) + 1 + i].notices for i in range(len(notices))] == list(notices.values())
+
+
 def test_learned_operators_without_rows_or_labels(docs, empty):
     labels = docs.select("doc_id", F.lit(None).cast("int").alias("quality"))
     assert {r.score for r in quality.quality_scores(docs, labels).collect()} == {0.5}
