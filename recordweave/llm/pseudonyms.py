@@ -21,11 +21,21 @@ EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]{1,63}(?:\.[A
 ADDRESS = r"(?<![\d.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?!\d|\.\d)"
 ISO_DATE = r"(?<![\d-])(?:19|20)\d\d-\d\d-\d\d(?![\d-])"
 SLASH_DATE = r"(?<![\d/])\d\d/\d\d/(?:19|20)\d\d(?![\d/])"
+DOT_DATE = r"(?<![\d.])\d\d\.\d\d\.(?:19|20)\d\d(?!\d|\.\d)"
 SOCIAL = r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])"
-PHONE = r"(?:(?<![\d+])\+\d{1,3}[ .-]?\(?|(?<![\d+])\()\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}(?!\d)|(?<![\d-])\d{3}-\d{3}-\d{4}(?![\d-])"
-CARD = r"(?<!\d)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){2}[ -]\d{1,7})(?!\d)"
+# Country codes of one and two digits; all others have three.
+COUNTRY = r"1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]"
+# Digits after the codes of countries whose numbers have one length.  Any other number ends with a long group of
+# digits or has 8 to 15 digits in all.
+NATIONAL = {10: "1|7|39|44|52|57|63|90|91", 9: "27|31|33|34|41|48|61|351|380|420", 8: "45|47|65", 11: "86"}
+ABROAD = (r"(?<![\w+])\+(?:" + "|".join(rf"(?:{codes})(?:[ .()-]{{0,2}}\d){{{size}}}" for size, codes in NATIONAL.items())
+          + r"|\d(?:[ .()-]{0,2}\d){1,6}?[ .()-]{1,2}\d{6,8}|\d(?:[ .()-]{0,2}\d){7,14})(?!\d|[.-]\d)")
+PHONE = "|".join((r"(?:(?<![\d+])\+\d{1,3}[ .-]?\(?|(?<![\d+])\()\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}(?!\d)", ABROAD,
+                  *(rf"(?<![\d{mark}])(?:1{mark})?\d{{3}}{mark}\d{{3}}{mark}\d{{4}}(?!\d|{mark}\d)" for mark in (r"\-", r"\.")),
+                  r"(?<!\d)(?<!\d )(?:1 )?\d{3} \d{3} \d{4}(?!\d)"))
+CARD = r"(?<!\d)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){2}[ -]\d{1,7}|\d{4}[ -]\d{6}[ -]\d{4,5})(?!\d)"
 SECRET = r"(?<=(?:token|secret|key|password) ?[=:] ?\"?)(?=[0-9]*[a-fA-F])[0-9a-fA-F]{32,64}(?![0-9A-Za-z])"
-PERSONAL = "|".join((EMAIL, ADDRESS, ISO_DATE, SLASH_DATE, SOCIAL, PHONE, CARD, "(?i:" + SECRET + ")"))
+PERSONAL = "|".join((EMAIL, ADDRESS, ISO_DATE, SLASH_DATE, DOT_DATE, SOCIAL, PHONE, CARD, "(?i:" + SECRET + ")"))
 
 
 def _digest(key: str, *parts: Column) -> Column:
@@ -101,17 +111,32 @@ def _social(key: str, value: Column) -> Column:
     return F.when(valid, _let(pair, shown)).otherwise(value)
 
 
-def _date(key: str, value: Column, pattern: str) -> Column:
-    date = F.try_to_timestamp(value, F.lit(pattern)).cast("date")
-    # A date stays in its century: 1901-2000 has 75 * 487 days, 1801-1900 and 2001-2100 have 92 * 397.
+def _moved(key: str, date: Column) -> Column:
+    """Another date of the same century: 1901-2000 has 75 * 487 days, 1801-1900 and 2001-2100 have 92 * 397."""
     year = F.year(date)
     first = F.when(year > 2000, F.lit("2001-01-01")).when(year > 1900, F.lit("1901-01-01")).otherwise(F.lit("1801-01-01")).cast("date")
     leap = (year > 1900) & (year <= 2000)
     lefts, rights = F.when(leap, 75).otherwise(92).cast("long"), F.when(leap, 487).otherwise(397).cast("long")
     day = F.datediff(date, first)
     pair = permuted(key, F.floor(day / rights), day % rights, lefts, rights)
-    moved = _let(pair, lambda p: F.date_format(F.date_add(first, (p["a"] * rights + p["b"]).cast("int")), pattern))
-    return F.coalesce(F.when(date.isNotNull(), moved), value)
+    return _let(pair, lambda p: F.date_add(first, (p["a"] * rights + p["b"]).cast("int")))
+
+
+def _date(key: str, value: Column, pattern: str) -> Column:
+    date = F.try_to_timestamp(value, F.lit(pattern)).cast("date")
+    return F.coalesce(F.when(date.isNotNull(), F.date_format(_moved(key, date), pattern)), value)
+
+
+def _slash_date(key: str, value: Column) -> Column:
+    """A date with the month first or, where that is none, with the day first.
+
+    The latter is moved on until its day cannot be a month either, so that no
+    two dates get the same pseudonym.
+    """
+    date = F.try_to_timestamp(value, F.lit("dd/MM/yyyy")).cast("date")
+    moved = F.aggregate(F.sequence(F.lit(1), F.lit(64)), date, lambda d, i: F.when((i > 1) & (F.dayofmonth(d) > 12), d).otherwise(_moved(key, d)))
+    return (F.when(value.substr(1, 2) <= "12", _date(key, value, "MM/dd/yyyy"))
+            .when(date.isNotNull(), F.date_format(moved, "dd/MM/yyyy")).otherwise(value))
 
 
 def _letters(key: str, value: Column) -> Column:
@@ -130,15 +155,17 @@ def _letters(key: str, value: Column) -> Column:
 def pseudonym(key: str, value: Column) -> Column:
     """The pseudonym of one value found by ``PERSONAL``; the value itself if it is not valid."""
     digits = F.regexp_replace(value, r"[^0-9]", "")
-    kept = F.length(digits) - 10
+    code = F.length(F.regexp_extract(digits, rf"^(?:{COUNTRY}|\d{{3}})", 0))
+    kept = F.when(value.startswith("+"), code).otherwise(F.length(digits) - 10)
     whole = lambda pattern: value.rlike(f"^(?:{pattern})$")
     return (F.when(value.contains("@"), _letters(key, value))
             .when(value.rlike(r"^[0-9a-fA-F]{32,64}$"), F.sha2(F.concat(F.lit(key), value), 256).substr(F.lit(1), F.length(value)))
             .when(whole(ADDRESS), _address(key, value))
             .when(whole(ISO_DATE), _date(key, value, "yyyy-MM-dd"))
-            .when(whole(SLASH_DATE), _date(key, value, "MM/dd/yyyy"))
+            .when(whole(SLASH_DATE), _slash_date(key, value))
+            .when(whole(DOT_DATE), _date(key, value, "dd.MM.yyyy"))
             .when(whole(SOCIAL), _social(key, value))
-            .when(whole(PHONE), _refilled(value, F.concat(digits.substr(F.lit(1), kept), _permuted_digits(key, digits.substr(kept + 1, F.lit(10))))))
+            .when(whole(PHONE), _refilled(value, F.concat(digits.substr(F.lit(1), kept), _permuted_digits(key, digits.substr(kept + 1, F.length(digits) - kept)))))
             .when(F.call_function("luhn_check", digits), _refilled(value, _card(key, digits))).otherwise(value))
 
 

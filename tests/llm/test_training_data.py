@@ -132,6 +132,25 @@ def test_pseudonyms_keep_format_and_links(spark, empty):
     assert pseudonyms.pseudonymised(empty, "key").count() == 0
 
 
+def test_pseudonyms_of_other_groupings(spark):
+    # Made-up numbers and dates.
+    values = ["555.123.4567", "555 123 4567", "1-555-123-4567", "+44 20 7946 0958", "+33 6 12 34 56 78", "+49 30 12345678",
+              "3782 822463 10005", "31.12.1999", "31/12/1999", "12/31/1999"]
+    kept = ["31.02.1999", "31/02/1999", "3782 822463 10006", "2.555.123.4567"]
+    rows = [(i, f"on {v} 12 times") for i, v in enumerate(values + kept)] + [(99, "+442079460958")]
+    found = {r.doc_id: r.text for r in pseudonyms.pseudonymised(spark.createDataFrame(rows, "doc_id long, text string"), "key").collect()}
+    for i, value in enumerate(values):
+        assert value not in found[i] and re.sub(r"\d", "0", found[i]) == re.sub(r"\d", "0", rows[i][1]) and found[i].endswith(" 12 times")
+    assert [found[len(values) + i] for i in range(len(kept))] == [f"on {v} 12 times" for v in kept]
+    assert found[3][3:19].replace(" ", "") == found[99] and found[99].startswith("+44")
+
+
+def test_dates_with_the_day_first_stay_apart(spark):
+    days = spark.range(1461).selectExpr("date_format(date_add(DATE'1990-01-01', int(id)), 'dd/MM/yyyy') AS text").filter("left(text, 2) > '12'")
+    moved = [r.text for r in pseudonyms.pseudonymised(days, "key").collect()]
+    assert len(set(moved)) == len(moved) and all(x[:2] > "12" for x in moved)
+
+
 def test_permutation_is_one_to_one(spark):
     pairs = spark.range(35).select((F.col("id") % 5).alias("a"), F.floor(F.col("id") / 5).alias("b"))
     moved = pairs.select(pseudonyms.permuted("key", F.col("a"), F.col("b"), F.lit(5).cast("long"), F.lit(7).cast("long")).alias("p"))
