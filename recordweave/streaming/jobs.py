@@ -8,6 +8,8 @@ into a :class:`KeyedTable`.  Progress lives in a checkpoint folder: a
 restarted query resumes after the last committed batch and replays an
 uncommitted one into the same batch folder, so no row is lost or counted twice.
 Each job keeps its folder for a source location, so calling it again resumes.
+A table stored as one file cannot grow, only be replaced: the job then starts
+anew and reads the new file whole.
 """
 
 from __future__ import annotations
@@ -123,11 +125,22 @@ def _run_to_end(spark: SparkSession, updates: DataFrame, keys: list[str], folder
     return table.read(spark)
 
 
+def source_version(spark: SparkSession, location: str, tables: list[str]) -> str:
+    """``location`` with the modification time and length of each of ``tables`` that is stored as one file."""
+    version = [location.rstrip("/")]
+    for table in tables:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{version[0]}/{table}.parquet")
+        status = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path)
+        if status.isFile():
+            version.append(f"{table}:{status.getModificationTime()}:{status.getLen()}")
+    return "\n".join(version)
+
+
 def _stream_job(build: Callable[..., DataFrame], tables: list[str], keys: list[str], name: str):
     def job(spark: SparkSession, location: str, folder: str | None = None,
             files_per_batch: int | None = None) -> DataFrame:
         sources = [source_stream(spark, location, t, files_per_batch) for t in tables]
-        return _run_to_end(spark, build(*sources), keys, folder or job_folder(spark, name, location))
+        return _run_to_end(spark, build(*sources), keys, folder or job_folder(spark, name, source_version(spark, location, tables)))
     job.__name__ = name
     return job
 

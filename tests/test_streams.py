@@ -55,6 +55,18 @@ def test_stream_restart_and_split(spark, odd, name, tables, sql):
     compare(final, duck_connection(odd), sql)
 
 
+@pytest.mark.parametrize("name,tables,sql", CASES, ids=[c[0] for c in CASES])
+def test_replaced_file_is_read_whole(spark, odd, sf0001, name, tables, sql):
+    source = f"{shared_folder(spark)}/tests/{name}-{uuid.uuid4().hex}"
+    os.makedirs(source)
+    for export in (sf0001, odd):
+        for table in tables:
+            pq.write_table(pq.read_table(os.path.join(export, f"{table}.parquet")), os.path.join(source, f"{table}.parquet"))
+        for _ in range(2):
+            final = getattr(jobs, name)(spark, source)
+        compare(final, duck_connection(export), sql)
+
+
 def test_replayed_batch_changes_nothing(spark):
     path = f"{shared_folder(spark)}/tests/replay-{uuid.uuid4().hex}"
     rows = [spark.createDataFrame(r, "pidm long, value string") for r in ([(1, "a"), (2, "b")], [(2, "c")])]
