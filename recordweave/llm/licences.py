@@ -120,7 +120,7 @@ def known_licences() -> list[tuple[str, str]]:
 
 def digest(text: Column) -> Column:
     """The digest of the canonical form of ``text``; null if nothing is left of it."""
-    plain = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\n]*(?:copyright|\(c\)|©)[^\n]*(?:\d{4}|©|\(c\))[^\n]*$|^\s*(?:the )?(?:mit|isc|(?:new |modified |simplified )?bsd(?: [23]-clause)?|[23]-clause bsd) license\s*$|^\s*all rights reserved\.?\s*$", " ")
+    plain = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\n]*(?:copyright|\(c\)|©)[^\n]*(?:\d{4}|©|\(c\))[^\n]*$|^[^\S\n]*(?:the )?(?:mit|isc|(?:new |modified |simplified )?bsd(?: [23]-clause)?|[23]-clause bsd) license[^\S\n]*$|^[^\S\n]*all rights reserved\.?[^\S\n]*$", " ")
     plain = F.regexp_replace(plain, r"(\d)\+", "$1 or later")
     plain = F.concat(F.lit(" "), F.regexp_replace(plain, r"[^\p{L}\p{N}]+", "  "), F.lit(" "))
     for spelling, common in EQUIVALENT.items():

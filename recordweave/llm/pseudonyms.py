@@ -17,7 +17,7 @@ from recordweave.llm.tables import read
 ROUNDS = 8
 
 # What may be personal data; a number or date that fails its validation stays as it is.
-EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})+"
+EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})++"
 ADDRESS = r"(?<![\d.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?!\d|\.\d)"
 ISO_DATE = r"(?<![\d-])(?:19|20)\d\d-\d\d-\d\d(?![\d-])"
 SLASH_DATE = r"(?<![\d/])\d\d/\d\d/(?:19|20)\d\d(?![\d/])"

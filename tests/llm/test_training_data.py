@@ -151,6 +151,16 @@ def test_dates_with_the_day_first_stay_apart(spark):
     assert len(set(moved)) == len(moved) and all(x[:2] > "12" for x in moved)
 
 
+def test_long_domains_and_blank_lines(spark):
+    # Made up to need deep recursion or quadratic time in a careless pattern.
+    texts = ["mail x@" + "a." * 100_000 + "org", "\n" * 100_000 + "MIT License" + " \n" * 100_000, "word " * 500_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    moved = {r.doc_id: r.text for r in pseudonyms.pseudonymised(docs, "key").collect()}
+    assert moved[0] != texts[0] and moved[0].endswith("a.org") and moved[2] == texts[2]
+    known = spark.createDataFrame(licences.KNOWN, "licence string, text string")
+    assert licences.licence_scan(docs, known).count() == 3
+
+
 def test_permutation_is_one_to_one(spark):
     pairs = spark.range(35).select((F.col("id") % 5).alias("a"), F.floor(F.col("id") / 5).alias("b"))
     moved = pairs.select(pseudonyms.permuted("key", F.col("a"), F.col("b"), F.lit(5).cast("long"), F.lit(7).cast("long")).alias("p"))
