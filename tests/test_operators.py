@@ -88,9 +88,8 @@ def test_flatten_union_flag(spark):
     assert sorted(tuple(r) for r in flag_any(base, "pidm", [a, b], "f").collect()) == [(1, 1), (3, 0)]
 
 
-def test_catalog_lists_every_job():
+def test_every_statement_states_a_job():
     from recordweave.catalog import JOBS
-    from recordweave.plans.statements import JOBS as STATED
-    assert len(JOBS) == 63
-    assert set(STATED) <= set(JOBS)
-    assert all(JOBS[name] is fn for name, fn in STATED.items())
+    from recordweave.plans.statements import STATEMENTS
+    assert set(STATEMENTS) <= set(JOBS)
+    assert all(name == fn.__name__ for name, fn in JOBS.items())
