@@ -58,10 +58,13 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
 
 def character_grams(host: Column, path: Column) -> Column:
     """Every run of 3, 4 and 5 characters of host and path, in lower case."""
-    chars = F.split(F.concat(F.lit("."), host, F.lower(path)), "")
-    runs = lambda n: F.transform(F.sequence(F.lit(1), F.greatest(F.size(chars) - n + 1, F.lit(1))),
-                                 lambda i: F.array_join(F.slice(chars, i, n), ""))
-    return F.concat(*[runs(n) for n in GRAMS])
+    def runs(chars: Column, n: int) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(chars) - n + 1, F.lit(1)))
+        return F.transform(starts, lambda i: F.array_join(F.slice(chars, i, n), ""))
+
+    # As the only element of an array, the characters are split off once, not once a run.
+    whole = F.array(F.split(F.concat(F.lit("."), host, F.lower(path)), ""))
+    return F.flatten(F.transform(whole, lambda chars: F.concat(*[runs(chars, n) for n in GRAMS])))
 
 
 def labelled_urls(spark: SparkSession) -> DataFrame:
