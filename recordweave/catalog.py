@@ -6,7 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from recordweave.plans import estimates, extract, history, imputation, links, person, quality, release
+from recordweave.plans import (accounts, estimates, extract, history, imputation, links, merging, person, quality, release,
+                               sampling, timelines)
 from recordweave.sources import export, ingest
 from recordweave.streaming import jobs as streams
 
@@ -34,6 +35,8 @@ JOBS: dict[str, Job] = {
         links.shared_identity_clusters, links.approx_name_near_duplicates, links.person_match_scoring,
         estimates.approx_headcount_by_term, estimates.approx_age_quantiles, estimates.approx_top_email_domains,
         imputation.graduation_year_imputation, ingest.source_ingest,
+        merging.merged_person_records, sampling.study_sample, sampling.raked_weights, accounts.payment_allocation,
+        timelines.record_timeline, timelines.enrolment_survival,
         streams.current_name_stream, streams.preferred_email_stream, streams.bio_upsert_stream,
         streams.veteran_flag_stream, streams.daily_charge_totals_stream,
     )

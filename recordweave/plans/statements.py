@@ -6,7 +6,7 @@ are estimates, learned or written to storage have no statement here.
 
 from __future__ import annotations
 
-from recordweave.plans import estimates, extract, history, links, person, quality, release
+from recordweave.plans import accounts, estimates, extract, history, links, person, quality, release, timelines
 from recordweave.sources import ingest
 from recordweave.streaming import jobs as streams
 
@@ -37,6 +37,9 @@ STATEMENTS: dict[str, str] = {
     "extract_code_distribution": extract.EXTRACT_CODE_DISTRIBUTION_SQL,
     "member_term_panel": release.MEMBER_TERM_PANEL_SQL,
     "research_release": release.RESEARCH_RELEASE_SQL,
+    "payment_allocation": accounts.PAYMENT_ALLOCATION_SQL,
+    "record_timeline": timelines.RECORD_TIMELINE_SQL,
+    "enrolment_survival": timelines.ENROLMENT_SURVIVAL_SQL,
     "latest_visa": history.LATEST_VISA_SQL,
     "latest_term_record": history.LATEST_TERM_RECORD_SQL,
     "latest_school_record": history.LATEST_SCHOOL_RECORD_WITH_COUNT_SQL,
