@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import argparse
 import datetime as dt
+import logging
 import sys
 from dataclasses import replace
 
@@ -17,8 +18,9 @@ from pyspark.sql import functions as F
 
 from recordweave.catalog import JOBS
 from recordweave.config import DEFAULT_CONFIG
-from recordweave.plans.extract import student_extract
+from recordweave.plans.extract import change_feed, student_extract
 from recordweave.plans.members import listed_cohort
+from recordweave.sources.delivery import delivered, study_delivery
 from recordweave.sources.export import write_extract
 
 
@@ -35,6 +37,8 @@ def main(argv: list[str] | None = None) -> int:
     own.add_argument("--visa-cutoff", type=dt.datetime.fromisoformat, help="permanent residents' visas must expire after it")
     own.add_argument("--cohort", help="CSV file with a header and a column pidm: the members, instead of study_cohort")
     own.add_argument("--study-ids", help="CSV file with a header and columns pidm,study_id for the members of --cohort")
+    parser.add_argument("--deliveries", help="for study_delivery and extract_change_feed: the folder that keeps all deliveries")
+    parser.add_argument("--date", type=dt.date.fromisoformat, help="the delivery to make or, for extract_change_feed, to compare with (default: the latest)")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     if args.list:
@@ -48,6 +52,10 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("these settings belong to student_extract")
     if bool(args.cohort) != bool(args.study_ids):
         parser.error("--cohort and --study-ids go together")
+    if (args.deliveries or args.date) and args.job not in ("study_delivery", "extract_change_feed") or args.date and not args.deliveries:
+        parser.error("--deliveries, with or without --date, belongs to study_delivery and extract_change_feed")
+    logging.basicConfig(level=logging.INFO)
+    logging.getLogger("py4j").setLevel(logging.WARNING)
     spark = SparkSession.builder.appName(f"recordweave-{args.job}").getOrCreate()
     if args.job == "student_extract":
         cohort = None
@@ -56,6 +64,10 @@ def main(argv: list[str] | None = None) -> int:
                             for p in (args.cohort, args.study_ids))
             cohort = listed_cohort(members, ids)
         df = student_extract(spark, args.location, replace(DEFAULT_CONFIG, **settings), cohort)
+    elif args.job == "study_delivery":
+        df = study_delivery(spark, args.location, args.deliveries, args.date)
+    elif args.deliveries:
+        df = change_feed(delivered(spark, args.deliveries, args.date), student_extract(spark, args.location))
     else:
         df = JOBS[args.job](spark, args.location)
     if not args.out:

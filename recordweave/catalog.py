@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from recordweave.plans import (accounts, estimates, extract, history, imputation, links, merging, person, quality, release,
                                sampling, timelines)
-from recordweave.sources import export, ingest
-from recordweave.streaming import jobs as streams
+from recordweave.sources import delivery, export, ingest
+from recordweave.streaming import alerts, jobs as streams
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -38,6 +38,7 @@ JOBS: dict[str, Job] = {
         merging.merged_person_records, sampling.study_sample, sampling.raked_weights, accounts.payment_allocation,
         timelines.record_timeline, timelines.enrolment_survival,
         streams.current_name_stream, streams.preferred_email_stream, streams.bio_upsert_stream,
-        streams.veteran_flag_stream, streams.daily_charge_totals_stream,
+        streams.veteran_flag_stream, streams.daily_charge_totals_stream, alerts.unpaid_charge_alerts,
+        delivery.study_delivery,
     )
 }

@@ -38,11 +38,12 @@ def payment_allocation_of(t: SourceTables) -> DataFrame:
     places = F.sequence(F.floor((F.col("end") - F.col("cents")) / F.col("stretch")), F.floor((F.col("end") - 1) / F.col("stretch")))
     placed = (placed.withColumn("place", F.explode(places))
               .withColumn("end", F.least("end", (F.col("place") + 1) * F.col("stretch"))))
-    # Between two neighbouring ends the money belongs to the next charge and the next payment to end.
-    order = Window.partitionBy("pidm", "place").orderBy("end")
-    onwards = order.rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    shared = placed.select("pidm", (F.col("end") - F.coalesce(F.lag("end").over(order), F.col("place") * F.col("stretch"))).alias("cents"),
-                           *[F.first(side, ignorenulls=True).over(onwards).alias(side) for side in ("charge", "payment")])
+    # Between two neighbouring ends the money belongs to the next charge and the next payment to end.  From the last end
+    # backwards these are the ones met last.
+    order = Window.partitionBy("pidm", "place").orderBy(F.col("end").desc())
+    met = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    shared = placed.select("pidm", (F.col("end") - F.coalesce(F.lead("end").over(order), F.col("place") * F.col("stretch"))).alias("cents"),
+                           *[F.last(side, ignorenulls=True).over(met).alias(side) for side in ("charge", "payment")])
     return (shared.filter(F.col("cents") > 0).groupBy("pidm", "charge", "payment").agg(F.sum("cents").alias("cents"))
             .select("pidm", F.col("charge.tran").alias("charge_tran"), F.col("payment.tran").alias("credit_tran"),
                     F.col("charge.code").alias("charge_code"), F.col("payment.code").alias("credit_code"),

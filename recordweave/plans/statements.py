@@ -7,8 +7,8 @@ are estimates, learned or written to storage have no statement here.
 from __future__ import annotations
 
 from recordweave.plans import accounts, estimates, extract, history, links, person, quality, release, timelines
-from recordweave.sources import ingest
-from recordweave.streaming import jobs as streams
+from recordweave.sources import delivery, ingest
+from recordweave.streaming import alerts, jobs as streams
 
 STATEMENTS: dict[str, str] = {
     "student_extract": extract.STUDENT_EXTRACT_SQL,
@@ -70,6 +70,8 @@ STATEMENTS: dict[str, str] = {
     "bio_upsert_stream": streams.BIO_UPSERT_STREAM_SQL,
     "veteran_flag_stream": streams.VETERAN_FLAG_STREAM_SQL,
     "daily_charge_totals_stream": streams.DAILY_CHARGE_TOTALS_STREAM_SQL,
+    "unpaid_charge_alerts": alerts.UNPAID_CHARGE_ALERTS_SQL,
+    "study_delivery": delivery.STUDY_DELIVERY_SQL,
     "source_ingest": ingest.SOURCE_INGEST_SQL,
     "approx_top_email_domains": estimates.APPROX_TOP_EMAIL_DOMAINS_SQL,
 }

@@ -85,6 +85,10 @@ class SourceTables:
         frames["person_names"] = names.withColumn("change_ind", superseded).drop("age")
         return SourceTables(self.spark, None, frames)
 
+    def with_table(self, name: str, rows: DataFrame) -> "SourceTables":
+        """The same tables with ``rows`` in place of table ``name``."""
+        return SourceTables(self.spark, self.location, self._frames | {name: rows}, self.fmt, self.empty_missing)
+
     def restricted(self, keys: DataFrame, names: tuple[str, ...]) -> "SourceTables":
         """The tables ``names`` kept to rows whose pidm is in ``keys``; others unchanged.
 

@@ -13,3 +13,11 @@ def test_extract_with_own_settings(spark, sf0001, tmp_path):
                  "--cohort", str(tmp_path / "members.csv"), "--study-ids", str(tmp_path / "ids.csv")]) == 0
     rows = spark.read.parquet(out).select("StudentID", "StudyID", "InstituteID", "CAMPUSEMAILADDRESS").orderBy("StudentID").collect()
     assert [tuple(r) for r in rows] == [(first, None, 222222, None), (second, "00000042", 222222, None)]
+
+
+def test_changes_since_a_kept_delivery(sf0001, spark, tmp_path):
+    kept, changes = str(tmp_path / "deliveries"), str(tmp_path / "changes")
+    assert main(["study_delivery", sf0001, "--deliveries", kept, "--date", "2017-03-22"]) == 0
+    assert main(["extract_change_feed", sf0001, "--deliveries", kept, "--out", changes]) == 0
+    held = spark.read.parquet(f"{kept}/held").filter("reason <> 'no_name'").count()
+    assert [r.change for r in spark.read.parquet(changes).collect()] == ["insert"] * held

@@ -8,8 +8,9 @@ import uuid
 import pyarrow.parquet as pq
 import pytest
 
+from recordweave.catalog import JOBS
 from recordweave.session import shared_folder
-from recordweave.streaming import jobs
+from recordweave.streaming import alerts, jobs
 from recordweave.streaming.keyed_table import KeyedTable
 from tests.oracle import compare, duck_connection
 
@@ -19,6 +20,7 @@ CASES = [
     ("bio_upsert_stream", ["person_bio"], jobs.BIO_UPSERT_STREAM_SQL),
     ("veteran_flag_stream", ["account_charges", "student_terms"], jobs.VETERAN_FLAG_STREAM_SQL),
     ("daily_charge_totals_stream", ["account_charges"], jobs.DAILY_CHARGE_TOTALS_STREAM_SQL),
+    ("unpaid_charge_alerts", ["account_charges"], alerts.UNPAID_CHARGE_ALERTS_SQL),
 ]
 
 
@@ -44,7 +46,7 @@ def test_stream_restart_and_split(spark, odd, name, tables, sql):
     first, second = pending[: len(pending) // 2], pending[len(pending) // 2:]
     for path, chunk in first:
         pq.write_table(chunk, path)
-    job = getattr(jobs, name)
+    job = JOBS[name]
     job(spark, source, files_per_batch=1)
     # Stop, then more rows arrive and the job restarts from its checkpoint.
     for path, chunk in second:
@@ -63,7 +65,7 @@ def test_replaced_file_is_read_whole(spark, odd, sf0001, name, tables, sql):
         for table in tables:
             pq.write_table(pq.read_table(os.path.join(export, f"{table}.parquet")), os.path.join(source, f"{table}.parquet"))
         for _ in range(2):
-            final = getattr(jobs, name)(spark, source)
+            final = JOBS[name](spark, source)
         compare(final, duck_connection(export), sql)
 
 
