@@ -45,8 +45,12 @@ def named_members(t: SourceTables) -> DataFrame:
 
 
 def listed_cohort(members: DataFrame, mapping: DataFrame) -> DataFrame:
-    """A cohort from a list of ``pidm`` and a mapping of ``pidm`` to ``study_id``; NULL where unmapped."""
-    return crosswalk(members.select("pidm").distinct(), mapping.dropDuplicates(["pidm"]), "pidm", "pidm", "study_id", "study_id")
+    """A cohort from a list of ``pidm`` and a mapping of ``pidm`` to ``study_id``.
+
+    The study ID is NULL where unmapped, and the smallest where a pidm is mapped to several.
+    """
+    ids = mapping.groupBy("pidm").agg(F.min("study_id").alias("study_id"))
+    return crosswalk(members.select("pidm").distinct(), ids, "pidm", "pidm", "study_id", "study_id")
 
 
 def cohort_scoped(t: SourceTables) -> SourceTables:

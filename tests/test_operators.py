@@ -88,6 +88,15 @@ def test_flatten_union_flag(spark):
     assert sorted(tuple(r) for r in flag_any(base, "pidm", [a, b], "f").collect()) == [(1, 1), (3, 0)]
 
 
+def test_a_pidm_mapped_twice_always_gets_the_same_study_id(spark):
+    from recordweave.plans.members import listed_cohort
+    members = spark.createDataFrame([(1,), (1,), (2,), (3,)], "pidm long")
+    ids = [(1, "00000009"), (1, None), (1, "00000004"), (2, "00000007"), (4, "00000001")]
+    for order in (ids, ids[::-1]):
+        found = listed_cohort(members, spark.createDataFrame(order, "pidm long, study_id string").repartition(3))
+        assert sorted(map(tuple, found.collect())) == [(1, "00000004"), (2, "00000007"), (3, None)]
+
+
 def test_every_statement_states_a_job():
     from recordweave.catalog import JOBS
     from recordweave.plans.statements import STATEMENTS
