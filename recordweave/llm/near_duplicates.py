@@ -25,12 +25,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordweave.llm.shingles import mixed, shingle_set, texts_of
-from recordweave.llm.tables import read
+from recordweave.llm.tables import checked, read
 from recordweave.operators.groups import connected_groups
 from recordweave.session import cut_lineage
 
-# A relation is broadcast only after counting at most this many rows of one or two longs (64 MB).
-BROADCAST_ROWS = 4_000_000
 # Chance that a shingle of one document also stands in a given other one, for the cost model only.
 SHARED_RATE = 0.005
 # Sets around one pivot are compared in blocks of at most about so many sets and bytes of shingles.
@@ -92,12 +90,6 @@ def index_entries(shingles: np.ndarray, bands: list[Band], percent: int) -> np.n
     return np.unique(np.concatenate(found)) if found else np.zeros(0, np.uint64)
 
 
-def _checked(df: DataFrame) -> DataFrame:
-    """``df`` written once, with a broadcast hint if it is small enough; else joins shuffle."""
-    df = cut_lineage(df)
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
-
-
 def _shingle_sets(docs: DataFrame, words: int, percent: int, bands: list[Band]) -> DataFrame:
     """``doc_id, n_shingles, set_id, entries`` of each document; equal sets have equal ids."""
     schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_id", pa.int64()), ("entries", pa.list_(pa.int64()))])
@@ -228,12 +220,12 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     sets = cut_lineage(_shingle_sets(docs, words, percent, bands))
 
     entries = sets.select("set_id", F.explode("entries").alias("entry"))
-    shared = _checked(entries.groupBy("entry").agg(F.min("set_id").alias("pivot"), F.max("set_id").alias("last"))
+    shared = checked(entries.groupBy("entry").agg(F.min("set_id").alias("pivot"), F.max("set_id").alias("last"))
                       .filter(F.col("pivot") < F.col("last")).select("entry", "pivot"))
     members = cut_lineage(entries.join(shared, "entry").distinct())
     wanted = cut_lineage(members.select("set_id").distinct().join(sets.drop("entries"), "set_id").groupBy("set_id")
                          .agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("size")))
-    full = cut_lineage(_full_sets(docs, _checked(wanted.select("doc_id")), words))
+    full = cut_lineage(_full_sets(docs, checked(wanted.select("doc_id")), words))
 
     # First every set against the smallest set id of each of its entries: equal or slightly edited
     # copies in any number are connected by as many links as there are copies.

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordweave.llm.shingles import hashed_words, mixed, texts_of
-from recordweave.llm.tables import read
+from recordweave.llm.tables import checked, read
 
 # Words after which a block is full; larger blocks repeat fewer words and take more of a task's memory.
 BLOCK_WORDS = 1 << 21
@@ -156,8 +156,10 @@ def _answering(places: int):
 
 def losses(words: np.ndarray, pairs: np.ndarray, block: Block, total: int, distinct: int) -> np.ndarray:
     """The loss of each distinct pair of ``block`` in a corpus of ``total`` words, ``distinct`` of them known and one unknown."""
-    chance = (words[block.word] + 1) / (total + distinct + 1)
-    return -np.log(PAIR_SHARE * pairs / np.maximum(words[block.before], 1) + (1 - PAIR_SHARE) * chance)
+    chance, seen = (words[block.word] + 1) / (total + distinct + 1), words[block.before]
+    # After a word that the corpus lacks, single words alone decide.
+    share = np.where(seen > 0, PAIR_SHARE, 0)
+    return -np.log(share * pairs / np.maximum(seen, 1) + (1 - share) * chance)
 
 
 def _scoring(places: int):
@@ -193,7 +195,7 @@ def relevance(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     Repeated rows count as often as they stand there and are scored alike.
     """
     places = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    marks = wanted.select("doc_id").distinct().withColumn("wanted", F.lit(True))
+    marks = checked(wanted.select("doc_id").distinct()).withColumn("wanted", F.lit(True))
     group = _half() * 2 + F.coalesce("wanted", F.lit(False)).cast("long")
     asked = (docs.select("doc_id", "text").join(marks, "doc_id", "left")
              .select(F.struct(group.alias("group"), "doc_id").alias("key"), "text").mapInArrow(_asking(places), MESSAGE_DDL))

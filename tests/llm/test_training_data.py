@@ -245,8 +245,12 @@ def test_relevance_counts_every_word_and_pair_by_itself(spark):
             pairs.update(zip(held, held[1:]))
         vocabulary = len({w for j in texts if halves[j] != halves[i] for w in texts[j].split()}) + 1
         held = ["", *texts[i].split()]
-        return -np.mean([np.log(0.7 * pairs[a, b] / max(contexts[a], 1) + 0.3 * (words[b] + 1) / (words.total() + vocabulary))
-                         for a, b in zip(held, held[1:])])
+
+        def chance(a, b):
+            share = 0.7 if contexts[a] else 0
+            return share * pairs[a, b] / max(contexts[a], 1) + (1 - share) * (words[b] + 1) / (words.total() + vocabulary)
+
+        return -np.mean([np.log(chance(a, b)) for a, b in zip(held, held[1:])])
 
     for r in relevance.relevance(docs, docs.filter("doc_id < 20")).collect():
         others = [j for j in texts if halves[j] != halves[r.doc_id]]
