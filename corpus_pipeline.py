@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordweave.llm import language, mixing, near_duplicates, packing, pseudonyms
-from recordweave.llm.tables import read
-from recordweave.session import run_folder
+from recordweave.llm.tables import checked, read
+from recordweave.session import cut_lineage, run_folder
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -24,10 +24,17 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest ``doc_id`` of each near-duplicate group, once."""
-    groups = near_duplicates.near_duplicate_groups(docs)
-    kept = groups.filter(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """Keep the document with the smallest ``doc_id`` of each near-duplicate group.
+
+    What goes is found on ids alone, so texts need not move.  Rows that repeat a
+    row's ``doc_id`` and text go too; rows without a ``doc_id`` stay.
+    """
+    groups = near_duplicates.near_duplicate_groups(docs.filter(F.col("doc_id").isNotNull()))
+    ids = groups.groupBy("doc_id").agg(F.min("component_id").alias("component_id"), F.count(F.lit(1)).alias("rows"))
+    ids = cut_lineage(ids.filter("doc_id <> component_id OR rows > 1"))
+    found, repeated = checked(ids.select("doc_id")), checked(ids.filter("doc_id = component_id").select("doc_id"))
+    once = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(found, "doc_id", "left_anti").select(docs.columns).unionByName(once.select(docs.columns))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
