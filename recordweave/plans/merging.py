@@ -8,12 +8,14 @@ two SSNs or two birth days.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recordweave.operators.groups import connected_groups
 from recordweave.operators.history import latest
-from recordweave.plans.links import match_profile, person_match_scoring_of
+from recordweave.plans.links import born_alike, identity_tokens, match_candidates, match_profile, scored_pairs
 from recordweave.plans.members import cohort_members, current_names
 from recordweave.plans.parts import bio_record
 from recordweave.session import cut_lineage
@@ -58,9 +60,13 @@ def same_persons(t: SourceTables) -> DataFrame:
 
     The kept pidm is the smallest one of a current study member, else the smallest.
     """
-    likely = person_match_scoring_of(t).filter(F.col("likely_same") & ((F.col("name_distance") <= 1) | F.col("shared_ssn")))
-    linked = (connected_groups(likely.select(F.col("pidm_a").alias("src"), F.col("pidm_b").alias("dst")))
-              .withColumnRenamed("node", "pidm").join(match_profile(t), "pidm", "left").select("pidm", "component", "ssn", "birth_day"))
+    # Written step by step: one plan of all steps would be very large.
+    profile, tokens, near = (cut_lineage(x) for x in (match_profile(t), identity_tokens(t), born_alike(t)))
+    scored = scored_pairs(cut_lineage(match_candidates(t, tokens, profile, near)), profile)
+    likely = scored.filter(F.col("likely_same") & ((F.col("name_distance") <= 1) | F.col("shared_ssn")))
+    links = cut_lineage(likely.select(F.col("pidm_a").alias("src"), F.col("pidm_b").alias("dst")))
+    linked = (connected_groups(links)
+              .withColumnRenamed("node", "pidm").join(profile, "pidm", "left").select("pidm", "component", "ssn", "birth_day"))
     members = cohort_members(t).select("pidm", F.lit(True).alias("member"))
     persons = without_contradictions(linked).join(members, "pidm", "left")
     kept = persons.groupBy("person").agg(F.min_by("pidm", F.struct(F.col("member").isNull(), "pidm")).alias("kept_pidm"),
@@ -114,13 +120,15 @@ def merged_person_records_of(t: SourceTables) -> DataFrame:
     names = current_names(merged).select("pidm", "last_name", "first_name", "mi")
     bio = bio_record(merged).select("pidm", F.col("bio_birth_date").alias("birth_date"), F.col("bio_sex").alias("sex"))
     sources = persons.groupBy(F.col("kept_pidm").alias("pidm")).agg(F.array_sort(F.collect_list("pidm")).alias("merged_pidms"))
-    held = [merged[n].groupBy("pidm").agg(F.count(F.lit(1)).alias(n)) for n in ("person_names", *PERSON_TABLES) if n not in ("person_bio", "study_cohort")]
     out = names.join(bio, "pidm", "left").join(merged.study_cohort.select("pidm", "study_id"), "pidm", "left").join(sources, "pidm", "left")
-    for rows in held:
-        out = out.join(rows, "pidm", "left")
-    counts = [F.coalesce(n, F.lit(0)).alias(f"{n}_rows") for n in ("person_names", *PERSON_TABLES) if n not in ("person_bio", "study_cohort")]
-    return out.select("pidm", F.coalesce("merged_pidms", F.array("pidm")).alias("merged_pidms"), "study_id", "last_name", "first_name", "mi",
-                      "birth_date", "sex", *counts)
+    counted = [n for n in ("person_names", *PERSON_TABLES) if n not in ("person_bio", "study_cohort")]
+    listed = lambda tables: reduce(DataFrame.unionByName, [tables[n].select("pidm", F.lit(n).alias("table")) for n in counted])
+    rest = listed(t).join(persons.select("pidm"), "pidm", "left_anti")
+    rows = rest.unionByName(listed({n: _moved(t[n].join(persons, "pidm"), n) for n in counted}))
+    held = rows.groupBy("pidm").agg(*[F.count_if(F.col("table") == n).alias(f"{n}_rows") for n in counted])
+    return out.join(held, "pidm").select(
+        "pidm", F.coalesce("merged_pidms", F.array("pidm")).alias("merged_pidms"), "study_id", "last_name", "first_name", "mi",
+        "birth_date", "sex", *[f"{n}_rows" for n in counted])
 
 
 def merged_person_records(spark: SparkSession, location: str) -> DataFrame:
