@@ -55,7 +55,9 @@ def unpaid_charge_alerts(spark: SparkSession, location: str, folder: str | None
             return
         came_due = (due <= F.lit(clock.now)) & (due > F.lit(clock.before)) if clock.before else F.lit(False)
         accounts = met.filter(new | came_due).select("pidm").distinct()
-        unpaid = unpaid_charges(met.join(accounts, "pidm", "left_semi"), clock.now)
+        # Dealt anew by both keys, the rows of a very large account do not stay together.
+        theirs = met.join(accounts, "pidm", "left_semi").repartition("pidm", "tran_number")
+        unpaid = unpaid_charges(theirs, clock.now)
         taken_back = (alerts.read(batch.sparkSession).join(accounts, "pidm", "left_semi").join(unpaid, alerts.keys, "left_anti")
                       .withColumn("unpaid", F.lit(0).cast("decimal(12,2)")))
         alerts.upsert(unpaid.unionByName(taken_back), batch_id)
