@@ -2,9 +2,9 @@
 
 A source's budget is filled in three steps.  Whole passes over the source come
 first.  The rest is a subset-sum problem over the exact lengths of its
-documents: a histogram of lengths replaces the documents, every length gives
-the same share of its documents, and a bounded-knapsack program closes the gap
-that rounding leaves.  The chosen number of documents of each length is then
+documents: a histogram of lengths replaces the documents, short and long ones
+give the same share, and a bounded-knapsack program closes the gap that is
+left.  The chosen number of documents of each length is then
 drawn by a seeded hash.
 """
 
@@ -24,18 +24,25 @@ WORD = r"[^\x20\x09-\x0D]+"
 CELLS = 1024
 
 
-def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int, slack: int = 4096) -> np.ndarray:
-    """How many documents of each length to take so that their words come nearest to ``budget``.
+def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int, slack: int = 16384) -> np.ndarray:
+    """How many documents of each length to take so that their words come near to ``budget``.
 
     ``lengths`` are distinct and positive, ``counts`` says how many documents
-    have each.  The same share of every length is taken first, ``slack`` words short
-    of the budget, then the longest lengths while more than that is missing, and a bounded
-    knapsack over the documents left finds the reachable sum nearest to the rest.
+    have each.  Down from the longest, each length gives what keeps the words taken so
+    far at an equal share, ``slack`` words short of the budget in all: what one length
+    can't give in whole documents, the next shorter ones do.  A bounded knapsack over
+    the documents left then finds the reachable sum nearest to the rest.
     """
     total = int((lengths * counts).sum())
-    taken = (counts.astype(object) * max(0, budget - slack) // total).astype(np.int64) if total else np.zeros_like(counts)
-    rest = int(budget - (lengths * taken).sum())
+    taken = np.zeros(len(lengths), np.int64)
     order = np.argsort(-lengths)
+    share, rest, due = max(0, budget - slack), budget, 0
+    for i in order:
+        length, count = int(lengths[i]), int(counts[i])
+        due += share * length * count
+        taken[i] = min(count, due // (total * length))
+        due -= total * length * int(taken[i])
+        rest -= length * int(taken[i])
     for i in order:
         if rest <= slack:
             break
@@ -43,10 +50,11 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int, slack: int
         taken[i] += more
         rest -= more * int(lengths[i])
     # reach: bit s is set when s words can be made of the documents left; sums beyond twice the rest are no nearer.
+    # Lengths come in a shuffled order, so that neither short nor long documents are preferred.
     reach, mask, steps = 1, (1 << (2 * rest + 1)) - 1, []
-    for i in order[::-1]:
+    for i in np.random.default_rng(len(lengths)).permutation(len(lengths)):
         length, left, group = int(lengths[i]), int(counts[i] - taken[i]), 1
-        if length > 2 * rest or reach >> rest & 1:
+        if reach >> rest & 1:
             break
         left = min(left, 2 * rest // length)
         while left:

@@ -71,10 +71,25 @@ def test_fit_budget_reaches_the_nearest_sum():
         budget = int(rng.integers(0, (lengths * counts).sum() + 1))
         taken = mixing.fit_budget(lengths, counts, budget)
         assert (taken >= 0).all() and (taken <= counts).all()
-        assert abs((taken * lengths).sum() - budget) <= lengths.max()
+        sums = {0}
+        for length, count in zip(lengths, counts):
+            sums = {s + length * n for s in sums for n in range(count + 1)}
+        assert abs((taken * lengths).sum() - budget) == min(abs(s - budget) for s in sums)
     assert (mixing.fit_budget(np.array([3, 5]), np.array([100, 100]), 401) * [3, 5]).sum() == 401
 
 
+@pytest.mark.parametrize("share", [0.2, 0.5, 0.9])
+def test_short_and_long_documents_give_the_same_share(share):
+    drawn = np.random.default_rng(5).lognormal(5, 1, 20_000).astype(int) + 1
+    lengths, counts = np.unique(drawn, return_counts=True)
+    budget = int(share * drawn.sum())
+    taken = mixing.fit_budget(lengths, counts, budget)
+    assert (taken * lengths).sum() == budget
+    tenths = np.minimum(10 * (np.cumsum(counts) - 1) // counts.sum(), 9)
+    shares = np.bincount(tenths, taken) / np.bincount(tenths, counts)
+    assert abs(shares - share).max() < 0.03
+
+
 def test_mixing(docs, empty):
     rows = mixing.mix_sources(docs).collect()
     assert len(rows) == len(ROWS) and {r["size"] for r in rows} == {0, 1, 200}
