@@ -138,6 +138,10 @@ def licence_scan(docs: DataFrame, known: DataFrame) -> DataFrame:
     licences that single lines or standard notices in it state, sorted.  ``known`` holds ``licence``
     and ``text``; of two licences with one canonical text the first by name
     counts.  Null and blank texts have neither; repeated rows give one row.
+
+    ``known`` is sent to every task: it is a catalogue of licences, whose size
+    doesn't depend on ``docs``.  So a line that very many documents hold stays
+    where it is.
     """
     names = known.select(digest(F.col("text")).alias("known"), "licence").dropna().groupBy("known").agg(F.min("licence").alias("licence"))
     lines = F.filter(F.split("text", "\n"), lambda x: x.rlike("(?i)licen[cs]e|(?:released|distributed|available) under "))
@@ -148,7 +152,7 @@ def licence_scan(docs: DataFrame, known: DataFrame) -> DataFrame:
     notices = F.array_distinct(F.transform(lines, lambda x: F.struct(F.lit(False).alias("whole"), digest(x).alias("digest"))))
     whole = F.array(F.struct(F.lit(True).alias("whole"), digest(F.col("text")).alias("digest")))
     looked_up = (docs.select("doc_id", F.explode(F.concat(whole, F.coalesce(notices, F.array()))).alias("part"))
-                 .select("doc_id", "part.*").join(names, F.col("digest") == F.col("known"), "left"))
+                 .select("doc_id", "part.*").join(F.broadcast(names), F.col("digest") == F.col("known"), "left"))
     return looked_up.groupBy("doc_id").agg(
         F.min(F.when(F.col("whole"), F.col("licence"))).alias("text_licence"),
         F.array_sort(F.collect_set(F.when(~F.col("whole"), F.col("licence")))).alias("notices"))
