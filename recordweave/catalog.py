@@ -23,7 +23,7 @@ JOBS: dict[str, Job] = {
         person.preferred_email, person.contact_completeness, person.previous_last_name,
         person.missing_graduation_year, person.cohort_coverage,
         extract.extract_audit, extract.extract_audit_people, extract.extract_code_distribution,
-        extract.extract_change_feed, release.member_term_panel, release.research_release,
+        extract.extract_change_feed, release.member_term_panel, release.research_release, release.generalised_release,
         history.latest_visa, history.latest_term_record, history.latest_school_record,
         history.school_history_described, history.ranked_address_history, history.race_pivot,
         history.term_span_per_person, history.residency_changes, history.term_residency_mix,
