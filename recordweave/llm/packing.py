@@ -9,7 +9,9 @@ remainder of each task is merged with those of other tasks.
 
 from __future__ import annotations
 
+import json
 import os
+import string
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -30,6 +32,9 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_TEXT = 2
 # So many words are encoded in one string, each followed by this digit.
 TOGETHER, DIGIT = 200, b"7"
+MARKS = string.punctuation.encode()
+# How a tokenizer whose words can be encoded one by one cuts a text.
+CUTS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 # So many tasks' remainders are merged by one task: at most 256 windows of tokens.
 MERGED_TASKS = 256
 
@@ -37,25 +42,60 @@ PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long
           "sequence_id long, offset long")
 
 
+class WholeTexts:
+    """Token ids of whole texts, for any tokenizer."""
+
+    def __init__(self, tokenizer):
+        self.tokenizer = tokenizer
+
+    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
+        return (np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False))
+
+
 class WordTokens(dict):
     """Token ids by white-space separated word, each encoded when it is first met.
 
-    The tokenizer drops white space and never merges across it or a digit, so a
+    For tokenizers that lower-case and cut texts by ``CUTS``: they drop white
+    space and never merge across it, a digit, or a letter and a punctuation mark, so a
     text's ids are those of its words.  Words are UTF-8 with A-Z in lower case; ids are kept
-    in one growing array and forgotten together when ``most`` words are known.
+    in one growing array.  When ``most`` words are known, the less used half is forgotten.
     """
 
     def __init__(self, tokenizer, most: int = 300_000):
         super().__init__()
         self.tokenizer, self.most = tokenizer, most
         [self.digit] = tokenizer.encode(DIGIT.decode(), add_special_tokens=False).ids
-        self._forget()
+        self.special = [t.content.encode() for t in tokenizer.get_added_tokens_decoder().values()]
+        self._clear()
 
-    def _forget(self) -> None:
+    def _clear(self) -> None:
         self.clear()
         self.ids, self.starts, self.counts = np.zeros(1 << 20, np.uint32), np.zeros(1, np.int64), np.zeros(0, np.int64)
+        self.uses = np.zeros(0, np.int64)
 
-    def _learn(self, words: list[bytes]) -> None:
+    def _forget(self) -> None:
+        kept = np.sort(np.argsort(self.uses, kind="stable")[-(self.most // 2):])
+        words, ids, counts, uses = list(self), self._ids_of(kept), self.counts[kept], self.uses[kept] // 2
+        self._clear()
+        self._store([words[i] for i in kept], ids, counts)
+        self.uses = uses
+
+    def _store(self, words: list[bytes], ids: np.ndarray, counts: np.ndarray) -> None:
+        end = int(self.starts[-1])
+        if end + len(ids) > len(self.ids):
+            self.ids = np.concatenate([self.ids, np.zeros(max(len(self.ids), len(ids)), np.uint32)])
+        self.ids[end:end + len(ids)] = ids
+        self.update(zip(words, range(len(self.counts), len(self.counts) + len(words))))
+        self.counts = np.concatenate([self.counts, counts])
+        self.starts = np.concatenate([self.starts, end + np.cumsum(counts)])
+        self.uses = np.concatenate([self.uses, np.zeros(len(words), np.int64)])
+
+    def _ids_of(self, at: np.ndarray) -> np.ndarray:
+        counts = self.counts[at]
+        before = np.cumsum(counts) - counts
+        return self.ids[np.repeat(self.starts[at] - before, counts) + np.arange(counts.sum())]
+
+    def _encode_words(self, words: list[bytes]) -> None:
         # Words are encoded faster in one string than alone; a digit, always a token of its own, parts them.
         joined, alone = [w for w in words if DIGIT not in w], [w for w in words if DIGIT in w]
         texts = [b"".join(w + b" " + DIGIT + b" " for w in joined[i:i + TOGETHER]) for i in range(0, len(joined), TOGETHER)]
@@ -64,14 +104,22 @@ class WordTokens(dict):
         flat = np.concatenate([np.zeros(0, np.uint32), *found[:len(texts)]])
         marks = flat == self.digit
         counts = np.concatenate([np.diff(np.flatnonzero(marks), prepend=-1) - 1, np.array([len(x) for x in found[len(texts):]], np.int64)])
-        new, words = np.concatenate([flat[~marks], *found[len(texts):]]), joined + alone
-        end = int(self.starts[-1])
-        if end + len(new) > len(self.ids):
-            self.ids = np.concatenate([self.ids, np.zeros(max(len(self.ids), len(new)), np.uint32)])
-        self.ids[end:end + len(new)] = new
-        self.update(zip(words, range(len(self.counts), len(self.counts) + len(words))))
-        self.counts = np.concatenate([self.counts, counts])
-        self.starts = np.concatenate([self.starts, end + np.cumsum(counts)])
+        self._store(joined + alone, np.concatenate([flat[~marks], *found[len(texts):]]), counts)
+
+    def _learn(self, words: list[bytes]) -> None:
+        """Encode new words; one that ends in punctuation has the ids of the word before it and of the marks."""
+        ends, parts, needed = [], [], {}
+        for word in words:
+            bare = word.rstrip(MARKS)
+            if len(bare) < len(word) and bare[-1:].isalpha() and not any(s in word for s in self.special):
+                ends.append(word)
+                parts += (bare, word[len(bare):])
+            else:
+                needed[word] = None
+        needed.update(dict.fromkeys(parts))
+        self._encode_words([w for w in needed if w not in self])
+        at = np.fromiter(map(self.__getitem__, parts), np.int64, len(parts))
+        self._store(ends, self._ids_of(at), self.counts[at].reshape(-1, 2).sum(axis=1))
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         """The ids of each text, from one lookup over the words of all."""
@@ -82,21 +130,29 @@ class WordTokens(dict):
         if new := [w for w in set(words) if w not in self]:
             self._learn(sorted(new))
         at = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
-        counts = self.counts[at]
-        ends = np.cumsum(counts)
-        total = int(ends[-1]) if len(ends) else 0
-        flat = self.ids[np.repeat(self.starts[at] - ends + counts, counts) + np.arange(total)]
+        self.uses[at] += 1
+        flat, ends = self._ids_of(at), np.cumsum(self.counts[at])
         word_ends = np.cumsum([len(ws) for ws in split])
         bounds = np.concatenate([[0], ends])[np.concatenate([[0], word_ends]).astype(np.int64)]
         return (flat[a:b] for a, b in zip(bounds[:-1], bounds[1:]))
 
 
-@lru_cache(maxsize=1)
-def _word_tokens(definition: str) -> WordTokens:
+def text_tokens(definition: str) -> WordTokens | WholeTexts:
+    """An encoder for the tokenizer that ``definition``, the text of its file, describes."""
     from tokenizers import Tokenizer
 
+    parts = json.loads(definition)
+    steps = [(parts.get("normalizer") or {}).get("normalizers", []), (parts.get("pre_tokenizer") or {}).get("pretokenizers", [])]
+    lowers = any(step["type"] == "Lowercase" for step in steps[0])
+    cuts = steps[1] and steps[1][0]["type"] == "Split" and (steps[1][0]["pattern"], steps[1][0]["behavior"], steps[1][0]["invert"]) == (
+        {"Regex": CUTS}, "Removed", True)
+    return (WordTokens if lowers and cuts else WholeTexts)(Tokenizer.from_str(definition))
+
+
+@lru_cache(maxsize=1)
+def _text_tokens(definition: str) -> WordTokens | WholeTexts:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return WordTokens(Tokenizer.from_str(definition))
+    return text_tokens(definition)
 
 
 class Packer:
@@ -206,7 +262,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, window: int = WINDOW, o
         return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), arrow)], schema=arrow)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, tokens = TaskContext.get().partitionId(), _word_tokens(definition.value)
+        task, tokens = TaskContext.get().partitionId(), _text_tokens(definition.value)
         packer = Packer(lambda n: task << 33 | n << 1, window, open_windows)
         for doc_ids, texts in _portions(batches):
             for doc_id, ids in zip(doc_ids, tokens.encode(texts)):

@@ -5,6 +5,7 @@ All texts, numbers and addresses here are made up for the tests.
 
 import os
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -126,13 +127,32 @@ def test_words_encoded_together_have_the_ids_of_whole_texts():
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE))
     # Made-up texts with digits, marks, unusual blanks and control characters.
     texts = ["", " ", "7", "77 a7b 7", "don't 7's it's 7x", "éa ́b 7́", "İI   x\x1cy",
-             "'s 't ,,7,, ٤²", "\x00 a\x00b \x85c", "one two, three. " * 300]
+             "'s 't ,,7,, ٤²", "\x00 a\x00b \x85c", "one two, three. " * 300, "end. end.' é. naïve... á. x<|endoftext|> x<| _. a_"]
     want = [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
     words = packing.WordTokens(tokenizer, most=5)
     assert [x.tolist() for x in words.encode(texts)] == want
     assert [x.tolist() for t in texts for x in words.encode([t])] == want
 
 
+def test_pieces_hold_the_ids_of_any_tokenizer(spark):
+    from tokenizers import Tokenizer
+
+    # Made-up texts; the second tokenizer keeps capitals and blanks.
+    texts = {1: "One  two, THREE. " * 40, 2: None, 3: "", 4: "don't 42 naïve...", 5: "One  two, THREE. " * 40}
+    rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    for name in (packing.TOKENIZER_FILE, "byte_bpe_50k.json"):
+        file = os.path.join(os.environ["TOKENIZER_DIR"], name)
+        reader = Tokenizer.from_file(file)
+        ids = {i: [*reader.encode(t or "", add_special_tokens=False).ids, packing.END_OF_TEXT] for i, t in texts.items()}
+        pieces = packing.pack_documents(rows, file, window=64, open_windows=2).collect()
+        for doc_id, whole in ids.items():
+            own = sorted((p for p in pieces if p.doc_id == doc_id), key=lambda p: p.start)
+            assert [p.start for p in own] == [0, *np.cumsum([p.length for p in own])[:-1]] and sum(p.length for p in own) == len(whole)
+            for p in own:
+                held = np.array(whole[p.start:p.start + p.length], "<u4").tobytes()
+                assert p.ids_crc32 == zlib.crc32(held) and p.doc_tokens == len(whole)
+
+
 def test_pseudonyms_keep_format_and_links(spark, empty):
     text = "4111 1111 1111 1111 or 4111111111111112, +1 (212) 555-0100, 10.0.0.1, 300.1.1.1, 1999-12-31, 1999-02-30, 219-09-9999, ann.1@x.org"
     rows = [(1, text), (2, "again +1 (212) 555-0100"), (3, None), (4, ""), (5, "plain 12 words")]
