@@ -15,6 +15,7 @@ import string
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -61,7 +62,7 @@ class WordTokens(dict):
     in one growing array.  When ``most`` words are known, the less used half is forgotten.
     """
 
-    def __init__(self, tokenizer, most: int = 300_000):
+    def __init__(self, tokenizer, most: int = 600_000):
         super().__init__()
         self.tokenizer, self.most = tokenizer, most
         [self.digit] = tokenizer.encode(DIGIT.decode(), add_special_tokens=False).ids
@@ -117,7 +118,8 @@ class WordTokens(dict):
             else:
                 needed[word] = None
         needed.update(dict.fromkeys(parts))
-        self._encode_words([w for w in needed if w not in self])
+        if needed := [w for w in needed if w not in self]:
+            self._encode_words(needed)
         at = np.fromiter(map(self.__getitem__, parts), np.int64, len(parts))
         self._store(ends, self._ids_of(at), self.counts[at].reshape(-1, 2).sum(axis=1))
 
@@ -127,9 +129,11 @@ class WordTokens(dict):
         words = [w for ws in split for w in ws]
         if len(self) > self.most:
             self._forget()
-        if new := [w for w in set(words) if w not in self]:
-            self._learn(sorted(new))
-        at = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+        at = np.fromiter(map(self.get, words, repeat(-1)), np.int64, len(words))
+        unknown = np.flatnonzero(at < 0)
+        new = [words[i] for i in unknown]
+        self._learn(list(dict.fromkeys(new)))
+        at[unknown] = np.fromiter(map(self.__getitem__, new), np.int64, len(new))
         self.uses[at] += 1
         flat, ends = self._ids_of(at), np.cumsum(self.counts[at])
         word_ends = np.cumsum([len(ws) for ws in split])
