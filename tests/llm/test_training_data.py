@@ -64,6 +64,35 @@ def test_links_within_connects_different_groups_once():
     assert near_duplicates.links_within(sets, [1, 1, 1, 4], 85) == []
 
 
+@pytest.mark.parametrize("percent", [40, 80, 85])
+def test_counts_never_rule_out_similar_sets(percent):
+    rng = np.random.default_rng(percent)
+    for size in [1, 2, 7, 31, 33, 130, 1000]:
+        base = rng.integers(0, 1 << 63, size, np.uint64)
+        sets = [np.unique(np.concatenate([base[rng.integers(0, size // 3 + 1):], rng.integers(0, 1 << 63, rng.integers(0, size // 3 + 1), np.uint64)]))
+                for _ in range(12)]
+        sizes, counts = np.array([len(x) for x in sets]), [near_duplicates.shingle_counts(x) for x in sets]
+        similar = np.zeros((12, 12), bool)
+        for i, a in enumerate(sets):
+            for j, b in enumerate(sets):
+                common = len(np.intersect1d(a, b))
+                similar[i, j] = i != j and 100 * common >= percent * (len(a) + len(b) - common)
+                assert near_duplicates.may_be_similar(counts[i], len(a), counts[j], len(b), percent) or not similar[i, j]
+        found = near_duplicates.with_possible_links(counts, sizes, np.arange(12), percent)
+        assert (found >= similar.any(1)).all()
+        assert not near_duplicates.with_possible_links(counts, sizes, np.zeros(12), percent).any()
+
+
+def test_full_sets_move_only_for_texts_that_may_be_similar(spark, monkeypatch):
+    moved, similar = [], near_duplicates._similar
+    monkeypatch.setattr(near_duplicates, "_similar", lambda pairs, full, percent: moved.append(full.count()) or similar(pairs, full, percent))
+    texts = [WORDS[:140] + [f"{i}x{j}" for j in range(60)] for i in range(6)]  # these share a passage only
+    texts += [[f"y{j}" for j in range(200)], [f"y{j}" for j in range(199)]]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(docs, 4, 85).collect()} == {**{i: i for i in range(7)}, 7: 6}
+    assert moved == [2]
+
+
 def test_fit_budget_reaches_the_nearest_sum():
     rng = np.random.default_rng(3)
     for _ in range(200):
