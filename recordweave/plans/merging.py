@@ -62,7 +62,7 @@ def same_persons(t: SourceTables) -> DataFrame:
     """
     # Written step by step: one plan of all steps would be very large.
     profile, tokens, near = (cut_lineage(x) for x in (match_profile(t), identity_tokens(t), born_alike(t)))
-    scored = scored_pairs(cut_lineage(match_candidates(t, tokens, profile, near)), profile)
+    scored = scored_pairs(cut_lineage(match_candidates(t, tokens, profile, near, likely_only=True)), profile)
     likely = scored.filter(F.col("likely_same") & ((F.col("name_distance") <= 1) | F.col("shared_ssn")))
     links = cut_lineage(likely.select(F.col("pidm_a").alias("src"), F.col("pidm_b").alias("dst")))
     linked = (connected_groups(links)
