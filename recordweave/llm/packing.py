@@ -14,7 +14,6 @@ import os
 import string
 import zlib
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 from itertools import repeat
 
 import numpy as np
@@ -25,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordweave.llm.tables import read
+from recordweave.llm.worker_tables import kept
 from recordweave.session import cut_lineage
 
 WINDOW = 4096
@@ -153,7 +153,6 @@ def text_tokens(definition: str) -> WordTokens | WholeTexts:
     return (WordTokens if lowers and cuts else WholeTexts)(Tokenizer.from_str(definition))
 
 
-@lru_cache(maxsize=1)
 def _text_tokens(definition: str) -> WordTokens | WholeTexts:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return text_tokens(definition)
@@ -266,7 +265,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, window: int = WINDOW, o
         return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), arrow)], schema=arrow)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, tokens = TaskContext.get().partitionId(), _text_tokens(definition.value)
+        task, tokens = TaskContext.get().partitionId(), kept(_text_tokens, definition.value)
         packer = Packer(lambda n: task << 33 | n << 1, window, open_windows)
         for doc_ids, texts in _portions(batches):
             for doc_id, ids in zip(doc_ids, tokens.encode(texts)):

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 
+from recordweave.llm.worker_tables import kept
+
 
 class WordHashes(dict):
     """64-bit hashes by word; hashes are computed once and forgotten together when many words are known."""
@@ -20,14 +21,9 @@ class WordHashes(dict):
         return found
 
 
-@lru_cache(maxsize=1)
-def word_hashes() -> WordHashes:
-    return WordHashes()
-
-
 def hashed_words(text: str | None) -> np.ndarray:
     """The words of ``text`` (runs without ASCII white space, A-Z in lower case) as 64-bit hashes."""
-    known = word_hashes()
+    known = kept(WordHashes)
     if len(known) > known.most:
         known.clear()
     words = (text or "").encode("utf-8", "replace").lower().split()

@@ -3,8 +3,10 @@
 All texts, numbers and addresses here are made up for the tests.
 """
 
+import gc
 import os
 import re
+import weakref
 import zlib
 from collections import Counter
 
@@ -13,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from recordweave.llm import (fingerprints, language, licences, mixing, near_duplicates, neighbours, packing, pseudonyms,
-                             quality, relevance)
+                             quality, relevance, shingles, worker_tables)
 
 SCHEMA = "doc_id long, text string, lang string, source string, size long, entry string, label int"
 WORDS = [f"w{i}" for i in range(200)]
@@ -163,6 +165,16 @@ def test_words_encoded_together_have_the_ids_of_whole_texts():
     assert [x.tolist() for t in texts for x in words.encode([t])] == want
 
 
+def test_a_worker_keeps_the_words_of_its_latest_job_only():
+    with open(tokenizer(), encoding="utf-8") as file:
+        definition = file.read()
+    tokens = weakref.ref(worker_tables.kept(packing._text_tokens, definition))
+    assert worker_tables.kept(packing._text_tokens, definition) is tokens()
+    shingles.hashed_words("one two")
+    gc.collect()
+    assert tokens() is None
+
+
 def test_pieces_hold_the_ids_of_any_tokenizer(spark):
     from tokenizers import Tokenizer
 
